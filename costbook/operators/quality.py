@@ -17,7 +17,7 @@ from costbook.functions.text import strip_space
 from costbook.operators import sqltext as q
 from costbook.operators.common import active
 from costbook.operators.paging import with_positions
-from costbook.schema import FOREIGN_KEYS, OPTIONAL_COLUMNS, STORED_TABLES, Tables
+from costbook.schema import FOREIGN_KEYS, OPTIONAL_COLUMNS, SCHEMAS, STORED_TABLES, Tables
 
 # Value checks of the original schema: (table, rule, condition that breaks it).
 # A NULL condition passes, as a CHECK constraint does.
@@ -42,15 +42,18 @@ VALUE_RULES = {
 }
 
 
-def broken_rules(df: DataFrame, table: str) -> DataFrame:
-    """(id, rule) for each NOT NULL and value rule a row breaks (duplicates of ids not included)."""
+def broken_rules(df: DataFrame, table: str, keep: tuple[str, ...] = ("id",)) -> DataFrame:
+    """`keep` columns + rule, for each NOT NULL and value rule a row of `table` breaks.
+
+    Only the table's declared columns are checked; duplicate ids are found separately.
+    """
     checks = [
         F.when(F.col(c).isNull(), F.lit(f"not_null:{c}"))
-        for c in df.columns
+        for c in SCHEMAS[table].fieldNames()
         if c not in OPTIONAL_COLUMNS
     ]
     checks += [F.when(F.coalesce(cond(), F.lit(False)), F.lit(rule)) for rule, cond in VALUE_RULES.get(table, [])]
-    return df.select("id", F.explode(F.array_compact(F.array(*checks))).alias("rule"))
+    return df.select(*keep, F.explode(F.array_compact(F.array(*checks))).alias("rule"))
 
 
 def audit_constraints(tables: Tables) -> DataFrame:
@@ -320,8 +323,6 @@ WHERE m.n >= 5 AND live.unit_cost > 3 * m.median
 
 
 def _audit_sql() -> str:
-    from costbook.schema import SCHEMAS
-
     value_sql = {
         "tasks": [("task_end_after_start", "NOT (end_datetime > start_datetime)")],
         "material_purchases": [
