@@ -129,13 +129,33 @@ def first_failure(rules: list[tuple[Column, Column]]) -> Column:
     return out
 
 
+def _lifetimes(ids: DataFrame) -> DataFrame:
+    """id, born, dies: a row is visible to requests with born < seq <= dies.
+
+    `ids` has column id and optionally since_seq (the seq that created the row,
+    NULL for stored rows) and until_seq (the seq that deleted it, NULL if never).
+    Ids are never reused, so each id has a single lifetime.
+    """
+    since = F.col("since_seq") if "since_seq" in ids.columns else F.lit(None).cast("long")
+    until = F.col("until_seq") if "until_seq" in ids.columns else F.lit(None).cast("long")
+    return ids.select(
+        "id",
+        F.coalesce(since, F.lit(-1).cast("long")).alias("born"),
+        F.coalesce(until, F.lit(2**62).cast("long")).alias("dies"),
+    ).groupBy("id").agg(F.min("born").alias("born"), F.max("dies").alias("dies"))
+
+
 def _existing(df: DataFrame, value: Column, ids: DataFrame, flag: str) -> DataFrame:
-    """Adds `flag`: whether `value` is an id in `ids` (NULL value -> NULL flag)."""
-    distinct = ids.select(F.col("id").alias(f"_{flag}_id")).distinct().withColumn(f"_{flag}_hit", F.lit(True))
-    joined = df.withColumn(f"_{flag}_v", value).join(distinct, F.col(f"_{flag}_v") == F.col(f"_{flag}_id"), "left")
+    """Adds `flag`: whether `value` names a row of `ids` alive at the request's seq (NULL value -> NULL)."""
+    life = _lifetimes(ids).select(
+        F.col("id").alias(f"_{flag}_id"), F.col("born").alias(f"_{flag}_born"), F.col("dies").alias(f"_{flag}_dies")
+    )
+    joined = df.withColumn(f"_{flag}_v", value).join(life, F.col(f"_{flag}_v") == F.col(f"_{flag}_id"), "left")
+    # A row deleted by request d is gone for every later request; d itself still finds it.
+    hit = F.col(f"_{flag}_id").isNotNull() & (F.col(f"_{flag}_born") < F.col("seq")) & (F.col("seq") <= F.col(f"_{flag}_dies"))
     return joined.withColumn(
-        flag, F.when(F.col(f"_{flag}_v").isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(f"_{flag}_hit", F.lit(False)))
-    ).drop(f"_{flag}_v", f"_{flag}_id", f"_{flag}_hit")
+        flag, F.when(F.col(f"_{flag}_v").isNull(), F.lit(None).cast("boolean")).otherwise(hit)
+    ).drop(f"_{flag}_v", f"_{flag}_id", f"_{flag}_born", f"_{flag}_dies")
 
 
 def _target_found(df: DataFrame, ids: DataFrame) -> DataFrame:
@@ -271,7 +291,7 @@ def validate_purchases(
         id_value("project_id").alias("project_id"),
         F.when(task_given, id_value("task_id")).alias("task_id"),
         id_value("vendor_id").alias("vendor_id"),
-        strip_space(field_text("material_description")).alias("material_description"),
+        field_text("material_description").alias("material_description"),
         unit.alias("unit_cost"),
         qty.alias("quantity"),
         (unit * qty).cast("decimal(37,8)").alias("total_material_cost"),
@@ -339,12 +359,9 @@ def validate_sessions(
     df = _target_found(df, session_ids)
     # Laborers of the entries: every named laborer must exist.
     laborers = _entry_laborers(df)
-    known = laborer_ids.select(F.col("id").alias("laborer_id")).distinct().withColumn("_hit", F.lit(True))
-    bad = (
-        laborers.join(known, "laborer_id", "left")
-        .groupBy("seq")
-        .agg(F.bool_or(F.col("_hit").isNull()).alias("_laborer_missing"))
-    )
+    known = _lifetimes(laborer_ids).withColumnRenamed("id", "laborer_id")
+    alive = F.col("born").isNotNull() & (F.col("born") < F.col("seq")) & (F.col("seq") <= F.col("dies"))
+    bad = laborers.join(known, "laborer_id", "left").groupBy("seq").agg(F.bool_or(~alive).alias("_laborer_missing"))
     df = df.join(bad, "seq", "left")
     parents = [
         (~F.coalesce(F.col("_project_ok"), F.lit(False)), F.lit("project_id does not exist.")),

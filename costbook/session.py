@@ -58,6 +58,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Writes `df` as Parquet under the shared checkpoint folder and reads it back.
+
+    Like a reliable checkpoint it survives executor loss and cuts the lineage;
+    unlike one, the written files carry real size statistics, so later joins
+    are planned from actual sizes (and may be broadcast when small).
+    """
+    base = ensure_checkpoint_dir(df.sparkSession)
+    path = f"{base.rstrip('/')}/costbook-stash/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
