@@ -2,197 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
-import math
-import re
 
 import pytest
 
 from costbook.plans import requests as P
-
-MAX = 2_097_152
-TIME_RE = re.compile(r"^([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$")
-DATE_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-DT_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?$")
-NUM_RE = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-AS_OF = dt.date(2026, 7, 1)
-
-
-def body_error(body):
-    if body is None or body == "":
-        return "Request body required.", None
-    if len(body.encode("utf-8")) > MAX:
-        return f"Request body must be {MAX} bytes or less.", None
-    try:
-        value = json.loads(body)
-    except ValueError:
-        return "Invalid JSON payload.", None
-    if not isinstance(value, dict):
-        return "JSON body must be an object.", None
-    return None, value
-
-
-def missing(d, k):
-    v = d.get(k)
-    return v is None or (isinstance(v, str) and not v.strip())
-
-
-def missing_msg(d, names):
-    m = [n for n in names if missing(d, n)]
-    return f"Missing required fields: {', '.join(m)}." if m else None
-
-
-def as_date(v):
-    if not isinstance(v, str) or not DATE_RE.match(v):
-        return None
-    try:
-        return dt.date.fromisoformat(v)
-    except ValueError:
-        return None
-
-
-def as_dt(v):
-    if not isinstance(v, str) or not DT_RE.match(v):
-        return None
-    try:
-        return dt.datetime.fromisoformat(v.replace("T", " "))
-    except ValueError:
-        return None
-
-
-def as_number(v):
-    if isinstance(v, bool):
-        return None
-    if isinstance(v, (int, float)):
-        x = float(v)
-    elif isinstance(v, str) and NUM_RE.match(v.strip()):
-        x = float(v.strip())
-    else:
-        return None
-    return x if math.isfinite(x) else None
-
-
-def number_error(d, n, check=True):
-    if not check:
-        return None
-    x = as_number(d.get(n))
-    if x is None:
-        return f"{n} must be a number."
-    if x < 0:
-        return f"{n} must be non-negative."
-    return None
-
-
-def as_id(v):
-    if isinstance(v, bool):
-        return None
-    try:
-        x = float(v.strip()) if isinstance(v, str) else float(v)
-    except (TypeError, ValueError):
-        return None
-    return int(x) if math.isfinite(x) and x == int(x) else None
-
-
-def secs(t):
-    m = TIME_RE.match(t) if isinstance(t, str) else None
-    return int(m.group(1)) * 3600 + int(m.group(2)) * 60 + int(m.group(4) or 0) if m else None
-
-
-def expected(req, ids):
-    seq, resource, action, target, body = req
-    err, d = body_error(body)
-    if err:
-        return err
-
-    def exists(table, v):
-        return v is not None and v in ids[table]
-
-    if resource == "projects":
-        e = missing_msg(d, ["name"])
-        s, en = d.get("start_date"), d.get("end_date")
-        if not e and s and as_date(s) is None:
-            e = "start_date must be YYYY-MM-DD."
-        if not e and en and as_date(en) is None:
-            e = "end_date must be YYYY-MM-DD."
-        if not e and s and en and as_date(en) < as_date(s):
-            e = "end_date must be on or after start_date."
-        table = "projects"
-    elif resource == "tasks":
-        e = missing_msg(d, ["project_id", "name", "start_datetime", "end_datetime"])
-        if not e and as_dt(d["start_datetime"]) is None:
-            e = "start_datetime must be ISO datetime (YYYY-MM-DD HH:MM)."
-        if not e and as_dt(d["end_datetime"]) is None:
-            e = "end_datetime must be ISO datetime (YYYY-MM-DD HH:MM)."
-        if not e and as_dt(d["end_datetime"]) <= as_dt(d["start_datetime"]):
-            e = "end_datetime must be after start_datetime."
-        if not e and not exists("projects", as_id(d["project_id"])):
-            e = "project_id does not exist."
-        table = "tasks"
-    elif resource == "vendors":
-        e = missing_msg(d, ["name"])
-        table = "material_vendors"
-    elif resource == "laborers":
-        e = missing_msg(d, ["name"])
-        if not e and d.get("hourly_rate") is None and d.get("daily_rate") is None:
-            e = "Provide hourly_rate or daily_rate."
-        e = e or number_error(d, "hourly_rate", d.get("hourly_rate") is not None)
-        e = e or number_error(d, "daily_rate", d.get("daily_rate") is not None)
-        table = "laborers"
-    elif resource == "material_purchases":
-        names = ["project_id", "vendor_id", "material_description", "unit_cost", "quantity", "purchase_date"]
-        if action == "update":
-            names.insert(1, "task_id")
-        e = missing_msg(d, names)
-        e = e or number_error(d, "unit_cost") or number_error(d, "quantity") or number_error(d, "delivery_cost", "delivery_cost" in d)
-        if not e and as_date(d["purchase_date"]) is None:
-            e = "purchase_date must be YYYY-MM-DD."
-        if not e and as_date(d["purchase_date"]) > AS_OF:
-            e = "purchase_date cannot be in the future."
-        if not e and not exists("projects", as_id(d["project_id"])):
-            e = "project_id does not exist."
-        if not e and not exists("material_vendors", as_id(d["vendor_id"])):
-            e = "vendor_id does not exist."
-        if not e and d.get("task_id") is not None and not exists("tasks", as_id(d["task_id"])):
-            e = "task_id does not exist."
-        table = "material_purchases"
-    else:
-        e = missing_msg(d, ["project_id", "task_id", "work_date", "entries"])
-        if not e and as_date(d["work_date"]) is None:
-            e = "work_date must be YYYY-MM-DD."
-        entries = d.get("entries")
-        if not e and (not isinstance(entries, list) or not entries):
-            e = "entries must be a non-empty list."
-        if not e:
-            for i, en in enumerate(entries, start=1):
-                if not isinstance(en, dict):
-                    e = "entries must contain objects."
-                    break
-                for f in ("laborer_id", "clock_in_time", "clock_out_time"):
-                    if en.get(f) in (None, ""):
-                        e = f"Entry {i}: {f} is required."
-                        break
-                if e:
-                    break
-                if secs(en["clock_in_time"]) is None:
-                    e = "clock_in_time must be HH:MM or HH:MM:SS."
-                elif secs(en["clock_out_time"]) is None:
-                    e = "clock_out_time must be HH:MM or HH:MM:SS."
-                elif secs(en["clock_out_time"]) <= secs(en["clock_in_time"]):
-                    e = "clock_out_time must be after clock_in_time."
-                if e:
-                    break
-        if not e and not exists("projects", as_id(d["project_id"])):
-            e = "project_id does not exist."
-        if not e and not exists("tasks", as_id(d["task_id"])):
-            e = "task_id does not exist."
-        if not e and any(not exists("laborers", as_id(en["laborer_id"])) for en in entries):
-            e = "laborer_id does not exist."
-        table = "work_sessions"
-    if not e and action == "update" and target not in ids[table]:
-        e = "Not found."
-    return e
-
+from request_rules import body_error, expected
 
 JOBS = {
     "projects": P.validate_project_requests,
