@@ -83,3 +83,18 @@ def estimate_project_total(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.work_sessions,
         t.work_session_entries,
     )
+
+
+def task_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted task hours from name, category, project and season; held-out tasks marked 'test'."""
+    from costbook.operators import forecasts
+
+    t = Tables.read(spark, tables_dir)
+    return forecasts.task_duration_model(t.tasks, read_table(spark, tables_dir, "task_catalog"), t.projects)
+
+
+def project_cost_forecast(spark: SparkSession, tables_dir: str, as_of: str = "2026-07-01") -> DataFrame:
+    """Coming months' material and labor spend per active project from its recent monthly history."""
+    from costbook.operators import forecasts
+
+    return forecasts.project_cost_forecast(Tables.read(spark, tables_dir), as_of)
