@@ -162,6 +162,8 @@ def test_insert_sessions_match_replay(spark, sf001, tmp_path):
     model, expected_out = _replay(spark, sf001, _requests(spark, sf001, {"create"}, {"work_sessions"}))
     out = str(tmp_path / "ins")
     entries = CH.insert_sessions(spark, sf001, out_dir=out).collect()
-    accepted = {s for s, (o, _, _) in expected_out.items() if o == "inserted"}
-    assert {e.seq for e in entries} == {s for s in accepted if True} - {s for s in accepted if not any(e.seq == s for e in entries)}
+    accepted = {s: rid for s, (o, rid, _) in expected_out.items() if o == "inserted"}
+    assert {e.seq for e in entries} == set(accepted)
+    assert all(e.session_id == accepted[e.seq] for e in entries)
+    assert len({e.entry_id for e in entries}) == len(entries)
     _check_tables(spark, model, f"{out}/tables")
