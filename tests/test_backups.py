@@ -165,3 +165,15 @@ def test_add_archive_column_idempotent(spark, odd_dir):
     twice = MG.add_archive_column(once)
     assert once.columns == twice.columns and once.where("archived_at is not null").count() == 0
     assert once.exceptAll(twice).count() == 0
+
+
+def test_snapshot_diff_laws(spark, odd_dir):
+    tables = Tables.read(spark, odd_dir)
+    assert S.snapshot_diff(tables, tables).count() == 0
+    # Changing one row and adding one gives one 'changed' and one 'new' row.
+    projects = tables.projects
+    first = projects.agg(F.min("id")).first()[0]
+    changed = projects.withColumn("name", F.when(F.col("id") == first, F.lit("renamed")).otherwise(F.col("name")))
+    added = changed.unionByName(changed.where(F.col("id") == first).withColumn("id", F.lit(10**15)))
+    diff = {(r.table_name, r.id): r.change for r in S.snapshot_diff(tables.with_tables(projects=added), tables).collect()}
+    assert diff == {("projects", first): "changed", ("projects", 10**15): "new"}
