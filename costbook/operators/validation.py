@@ -134,8 +134,11 @@ def _lifetimes(ids: DataFrame) -> DataFrame:
 
     `ids` has column id and optionally since_seq (the seq that created the row,
     NULL for stored rows) and until_seq (the seq that deleted it, NULL if never).
-    Ids are never reused, so each id has a single lifetime.
+    Ids are never reused, so each id has a single lifetime. Input that already
+    has born/dies columns is returned as it is.
     """
+    if {"born", "dies"} <= set(ids.columns):
+        return ids.select("id", "born", "dies")
     since = F.col("since_seq") if "since_seq" in ids.columns else F.lit(None).cast("long")
     until = F.col("until_seq") if "until_seq" in ids.columns else F.lit(None).cast("long")
     return ids.select(
