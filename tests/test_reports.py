@@ -82,3 +82,23 @@ def test_bundle_counts_match_reports(spark, sf001, tmp_path):
     assert set(counts) == set(P.BUNDLE)
     assert counts["payroll"] == P.payroll(spark, sf001).count()
     assert len(glob.glob(f"{out}/*.csv/part-*.csv")) == 6
+
+
+def test_csv_quoting_round_trip(spark, tmp_path):
+    import csv
+
+    from costbook.sources.export import write_csv_report
+
+    # Made-up names exercising commas, quotes, newlines, empty text and NULL.
+    rows = [(1, 'a, "b"', 1.5), (2, "line\nbreak", None), (3, "", 0.0), (4, None, 2.25)]
+    df = spark.createDataFrame(rows, "id long, name string, amount double").orderBy("id")
+    out = str(tmp_path / "q")
+    write_csv_report(df, out)
+    files = glob.glob(f"{out}/part-*.csv")
+    with open(files[0], newline="", encoding="utf-8") as fh:
+        read = list(csv.reader(fh))
+    assert read[0] == ["id", "name", "amount"]
+    assert read[1] == ["1", 'a, "b"', "1.5"]
+    assert read[2] == ["2", "line\nbreak", ""]
+    assert read[3] == ["3", "", "0.0"]
+    assert read[4] == ["4", "", "2.25"]
