@@ -167,3 +167,24 @@ def test_insert_sessions_match_replay(spark, sf001, tmp_path):
     assert all(e.session_id == accepted[e.seq] for e in entries)
     assert len({e.entry_id for e in entries}) == len(entries)
     _check_tables(spark, model, f"{out}/tables")
+
+
+def test_differential_dump_conflicts_exactly_on_changed_rows(spark, tmp_path):
+    import glob
+
+    from costbook.operators import snapshots as S
+
+    tables_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    out = str(tmp_path / "diff")
+    lines_df = CL.differential_backup(spark, tables_dir, out_dir=out)
+    diff = spark.read.parquet(f"{out}/diff.parquet")
+    changed = diff.where("change = 'changed'").count()
+    assert lines_df.count() == diff.count()
+    text = open(glob.glob(f"{out}/dump/part-*")[0], encoding="utf-8").read().rstrip("\n").split("\n")
+    raw = spark.createDataFrame(
+        [("diff.sql", i + 1, line) for i, line in enumerate(text)], "file_name string, line_no long, line string"
+    )
+    outcomes, _, _ = S.restore_dumps(Tables.read(spark, tables_dir), raw)
+    row = outcomes.first()
+    assert row.conflicts == changed
+    assert row.outcome == ("conflict" if changed else "restored")
