@@ -1,7 +1,7 @@
 """Batch validation of create and update requests.
 
-Each request gets the first failing check's message, in the order the
-application checks them, or NULL when accepted. Field checks are Spark
+Each request gets the first failing check's message, in a fixed order of
+checks, or NULL when accepted. Field checks are Spark
 expressions over the decoded (type, text) fields; parent and target checks
 are joins against id sets. Accepted requests also carry their typed row
 values, ready to be appended or applied.
