@@ -112,14 +112,20 @@ def hash_spans(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix(out)
 
 
-def find_words(column: pa.Array, table: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of each text, all bytes and the texts' offsets."""
+def find_words(column: pa.Array, table: np.ndarray, kinds: np.ndarray | None = None) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of each text, all bytes and the texts' offsets.
+
+    With `kinds`, a word also ends where the next byte is of another kind.
+    """
     data, offsets = text_bytes(column)
     codes = table[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = codes != 0
     border = np.zeros(len(data) + 1, bool)
     border[offsets] = True
+    if kinds is not None and len(data):
+        kind = kinds[data]
+        border[1:-1] |= kind[1:] != kind[:-1]
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | border[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | border[1:])) + 1
     return Words(start, end, hash_spans(codes, start, end), np.searchsorted(start, offsets)), data, offsets
