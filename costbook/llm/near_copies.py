@@ -3,7 +3,7 @@
 Texts that agree in a whole band of their signatures share a bucket. Each
 bucket's least id is compared with the others, text by text; those that turn
 out unlike it are compared with the next 8 ids, then 64, and so on, until every
-text was linked or compared with all before it. So a bucket of n copies gives
+text shares a group with one of those or was compared with all before it. So a bucket of n copies gives
 about n links, not n².
 Links are then followed to groups.
 """
@@ -11,6 +11,7 @@ Links are then followed to groups.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,8 @@ def links(signatures: DataFrame, texts: DataFrame, shingler: Shingler, threshold
     first = rows.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("band", "a")
     rows = cut_lineage(rows.join(first, "band").select("band", "id"))
     wanted = rows.select("id").distinct()
-    texts = cut_lineage(texts.join(wanted, "id", "left_semi"))
+    # The texts are dealt out by id at every size; ids in buckets grow with the corpus.
+    texts = cut_lineage(texts.join(wanted.hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]))
     found, leaders = [], 1
     while True:
         if leaders == 1:
@@ -71,20 +73,19 @@ def links(signatures: DataFrame, texts: DataFrame, shingler: Shingler, threshold
             order = Window.partitionBy("band").orderBy("id")
             chosen = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= leaders).select("band", F.col("id").alias("a"))
             chosen = chosen.withColumn("last", F.max("a").over(Window.partitionBy("band")))
-        compared = rows.join(chosen, "band").where("id > a").select("band", "a", F.col("id").alias("b"), (F.col("id") > F.col("last")).alias("follows"))
-        new = cut_lineage(similar_pairs(compared.select("a", "b").distinct(), texts, shingler, threshold))
-        found.append(new)
-        linked = compared.join(new, ["a", "b"], "left_semi").select("band", "b").distinct()
-        rest = compared.where("follows").select("band", "b").distinct().join(linked, ["band", "b"], "left_anti")
+        compared = cut_lineage(rows.join(chosen, "band").where("id > a").select("band", "a", F.col("id").alias("b"), (F.col("id") > F.col("last")).alias("follows")))
+        found.append(cut_lineage(similar_pairs(compared.select("a", "b").distinct(), texts, shingler, threshold)))
+        # Texts that already share a group, by whatever bucket, needn't be compared again.
+        group = groups(reduce(DataFrame.union, found))
+        root_a, root_b = (group.select(F.col("id").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
+        placed = compared.join(root_a, "a", "left").join(root_b, "b", "left")
+        linked = F.coalesce("root_a", "a") == F.coalesce("root_b", "b")
+        rest = placed.groupBy("band", "b", "follows").agg(F.max(linked).alias("linked")).where("follows AND NOT linked")
         several = rest.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
         rows = cut_lineage(rest.join(several, "band", "left_semi").select("band", F.col("b").alias("id")))
         if rows.isEmpty():
-            break
+            return reduce(DataFrame.union, found).distinct()
         leaders *= 8
-    out = found[0]
-    for new in found[1:]:
-        out = out.union(new)
-    return cut_lineage(out.distinct())
 
 
 def groups(links: DataFrame) -> DataFrame:
