@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from costbook.llm.words import BASE, PRINTED, find_words, mix, text_blocks
 
 #: Words and word pairs share cells by hash, so both tables have a fixed size.
-WORD_BITS, PAIR_BITS = 16, 20
+WORD_BITS, PAIR_BITS = 16, 18
 WORDS, PAIRS = 1 << WORD_BITS, 1 << PAIR_BITS
 PRIOR = 20.0
 
@@ -42,9 +42,9 @@ def count_cells(texts: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["cell", "n"])
 
-    found = texts.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(WORDS + PAIRS)
-    counts[found["cell"].to_numpy(np.int64)] = found["n"]
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 

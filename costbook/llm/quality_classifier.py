@@ -61,9 +61,9 @@ def learn_word_vectors(documents: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["cell", "n"])
 
-    cells = documents.select("text").mapInArrow(add_up, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = documents.select("text").mapInArrow(add_up, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(WORD_ROWS * DIMENSIONS)
-    table[cells["cell"].to_numpy(np.int64)] = cells["n"]
+    table[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     table = table.reshape(WORD_ROWS, DIMENSIONS)
     return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
