@@ -49,11 +49,11 @@ def count_cells(texts: DataFrame) -> np.ndarray:
 
 
 class BigramModel:
-    """Word probabilities given the word before, backed by plain word probabilities."""
+    """Word probabilities given the word before, backed by plain ones and these by the shared vocabulary's."""
 
-    def __init__(self, counts: np.ndarray, vocabulary: int):
+    def __init__(self, counts: np.ndarray, vocabulary: np.ndarray):
         words = counts[:WORDS]
-        self.word = ((words + 1) / (words.sum() + vocabulary)).astype(np.float32)
+        self.word = ((words + PRIOR * vocabulary) / (words.sum() + PRIOR)).astype(np.float32)
         self.seen, self.pair = words.astype(np.float32), counts[WORDS:].astype(np.float32)
 
     def losses(self, word: np.ndarray, pair: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -72,7 +72,8 @@ def with_language_scores(documents: DataFrame, target: DataFrame) -> DataFrame:
     are kept as often as they occur.
     """
     wanted, whole = count_cells(target), count_cells(documents)
-    vocabulary = int(((wanted[:WORDS] + whole[:WORDS]) > 0).sum()) or 1
+    vocabulary = wanted[:WORDS] + whole[:WORDS] + 1e-3
+    vocabulary /= vocabulary.sum()
     models = documents.sparkSession.sparkContext.broadcast((BigramModel(wanted, vocabulary), BigramModel(whole, vocabulary)))
 
     def score(batches):
