@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A readable time of day: two-digit hour 00-23, minute and optional second 00-59.
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
 
 SECONDS_PER_HOUR = 3600
 MICROS_PER_HOUR = 3_600_000_000

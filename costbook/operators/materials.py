@@ -152,7 +152,7 @@ def similar_key_links(keys: DataFrame, threshold: float = 0.8) -> DataFrame:
     return candidates.where(shared.cast("double") >= F.lit(threshold) * union.cast("double")).select("a", "b")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest-vertex label of each vertex's component, by iterated min-label propagation.
 
     Every round is a join and a grouped min over the edge list; labels are
@@ -162,12 +162,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = cut_lineage(both)
     labels = cut_lineage(vertices.select("v", F.col("v").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         proposals = both.join(labels.select(F.col("v").alias("a"), "label"), "a", "inner").select(
             F.col("b").alias("v"), "label"
         )
         merged = labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label"))
-        merged = cut_lineage(merged)
+        # Taking over the label's own label halves the way along a long chain.
+        ahead = merged.select(F.col("v").alias("label"), F.col("label").alias("next"))
+        merged = cut_lineage(merged.join(ahead, "label").select("v", F.col("next").alias("label")))
         changed = merged.join(labels.withColumnRenamed("label", "old"), "v", "inner").where(
             F.col("label") != F.col("old")
         )

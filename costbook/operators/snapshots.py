@@ -65,7 +65,7 @@ def _dump_rows(statements: DataFrame) -> DataFrame:
     return statements.select("file_name", "line_no", "table_name", "id", "well_formed")
 
 
-def restore_dumps(tables: Tables, raw_dumps: DataFrame, max_rounds: int = 1000):
+def restore_dumps(tables: Tables, raw_dumps: DataFrame):
     """Restores backup dumps in file-name order onto the stored tables.
 
     Returns (outcomes, restored_tables, restored_rows):
@@ -81,37 +81,33 @@ def restore_dumps(tables: Tables, raw_dumps: DataFrame, max_rounds: int = 1000):
     stored_ids = reduce(
         DataFrame.unionByName, [tables.get(n).select(F.lit(n).alias("table_name"), "id") for n in STORED_TABLES]
     ).distinct()
+    stored = rows.join(stored_ids, ["table_name", "id"], "left_semi").select("file_name", "line_no")
     # Repeats inside a file: every occurrence after the first of a (table, id).
     first_seen = rows.groupBy("file_name", "table_name", "id").agg(
         F.min("line_no").alias("first_line"), F.count(F.lit(1)).alias("n")
     )
-    repeats = first_seen.select("file_name", (F.col("n") - 1).alias("repeats")).groupBy("file_name").agg(
-        F.sum("repeats").alias("repeats")
-    )
-    clash_stored = rows.join(stored_ids, ["table_name", "id"], "left_semi").groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("stored_clashes")
-    )
+    repeated = rows.join(first_seen, ["file_name", "table_name", "id"]).where("line_no > first_line").select("file_name", "line_no")
+    clashing = cut_lineage(stored.unionByName(repeated).distinct())
+    clashes = clashing.groupBy("file_name").agg(F.count(F.lit(1)).alias("clashes"))
     invalid = _invalid_row_files(statements).withColumn("invalid", F.lit(True))
     status = (
-        files.join(repeats, "file_name", "left")
-        .join(clash_stored, "file_name", "left")
+        files.join(clashes, "file_name", "left")
         .join(invalid, "file_name", "left")
         .select(
             "file_name",
             "complete",
             "statements",
-            F.coalesce("repeats", F.lit(0)).alias("repeats"),
-            F.coalesce("stored_clashes", F.lit(0)).alias("stored_clashes"),
+            F.coalesce("clashes", F.lit(0)).alias("clashes"),
             F.coalesce("invalid", F.lit(False)).alias("invalid"),
         )
     )
     status = cut_lineage(status)
     # Files that could be restored if no earlier restored file claims one of their ids.
-    eligible = status.where(F.col("complete") & (F.col("repeats") == 0) & (F.col("stored_clashes") == 0) & ~F.col("invalid"))
+    eligible = status.where(F.col("complete") & (F.col("clashes") == 0) & ~F.col("invalid"))
     keys = cut_lineage(
         first_seen.join(eligible.select("file_name"), "file_name", "left_semi").select("file_name", "table_name", "id")
     )
-    decided = _decide(keys, eligible.select("file_name"), max_rounds)
+    decided = _decide(keys, eligible.select("file_name"))
 
     restored_files = decided.where(F.col("restored")).select("file_name")
     restored_keys = keys.join(restored_files, "file_name", "left_semi").select(
@@ -121,11 +117,14 @@ def restore_dumps(tables: Tables, raw_dumps: DataFrame, max_rounds: int = 1000):
     later_clash = (
         rows.join(restored_keys, ["table_name", "id"], "inner")
         .where(F.col("_rf") < F.col("file_name"))
+        .select("file_name", "line_no")
+        .distinct()
+        .join(clashing, ["file_name", "line_no"], "left_anti")
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("claimed"))
     )
     out = status.join(later_clash, "file_name", "left").withColumn("claimed", F.coalesce("claimed", F.lit(0)))
-    conflicts = F.col("repeats") + F.col("stored_clashes") + F.col("claimed")
+    conflicts = F.col("clashes") + F.col("claimed")
     outcomes = out.select(
         "file_name",
         F.when(~F.col("complete"), F.lit("incomplete"))
@@ -156,13 +155,13 @@ def _invalid_row_files(statements: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def _decide(keys: DataFrame, eligible: DataFrame, max_rounds: int) -> DataFrame:
+def _decide(keys: DataFrame, eligible: DataFrame) -> DataFrame:
     """file_name, restored for eligible files, resolving shared ids in file-name order.
 
     keys: (file_name, table_name, id) of eligible files, one row per distinct id in a file.
     """
     state = cut_lineage(eligible.select("file_name", F.lit(None).cast("boolean").alias("restored")))
-    for _ in range(max_rounds):
+    while True:
         live = keys.join(state.where(F.col("restored").isNull() | F.col("restored")), "file_name", "inner")
         # Earliest not-yet-rejected file holding each id, and earliest restored one.
         first_live = live.groupBy("table_name", "id").agg(F.min("file_name").alias("first_live"))

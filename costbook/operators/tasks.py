@@ -13,13 +13,13 @@ from costbook.operators.reports import DEFAULT_END, DEFAULT_START, in_range_star
 
 
 def catalog_keys(catalog: DataFrame) -> DataFrame:
-    """The catalog with its matching key. The catalog is a fixed, configured list (tens of rows),
-    so it is broadcast; if two entries share a key, the smallest stored name wins."""
+    """The catalog with its matching key. The catalog is a fixed, configured list (tens of rows);
+    if two entries share a key, the smallest stored name wins."""
     keyed = catalog.select(name_key("name").alias("key"), F.col("name").alias("catalog_name"), "category")
     one = keyed.groupBy("key").agg(
         F.min_by(F.struct("catalog_name", "category"), F.col("catalog_name")).alias("entry")
     )
-    return F.broadcast(one.select("key", "entry.catalog_name", "entry.category"))
+    return one.select("key", "entry.catalog_name", "entry.category")
 
 
 def match_catalog(tasks: DataFrame, catalog: DataFrame) -> DataFrame:

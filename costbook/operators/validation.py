@@ -18,9 +18,9 @@ from costbook.sources.requests import field, field_text, field_type
 
 DEFAULT_AS_OF_DATE = "2026-07-01"
 
-DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
-NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
+NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 NOT_FOUND = "Not found."
 
@@ -66,6 +66,12 @@ def truthy(name: str) -> Column:
     )
 
 
+def given(name: str) -> Column:
+    """Whether a value other than null and the empty string was sent."""
+    t = field_type(name)
+    return F.coalesce((t != "null") & ~((t == "string") & (field_text(name) == "")), F.lit(False))
+
+
 def date_value(name: str) -> Column:
     """The field as a DATE when it is a string YYYY-MM-DD naming a real date, else NULL."""
     v = field_text(name)
@@ -93,7 +99,7 @@ def number_text(name: str, decoded: str = "decoded") -> Column:
 
 def money_value(text: Column) -> Column:
     """A number text as DECIMAL(18,4), rounded half away from zero."""
-    return F.round(text.try_cast("decimal(38,10)"), 4).try_cast("decimal(18,4)")
+    return text.try_cast("decimal(18,4)")
 
 
 def id_value(name: str, decoded: str = "decoded") -> Column:
@@ -185,9 +191,9 @@ def validate_projects(requests: DataFrame, projects_ids: DataFrame) -> DataFrame
     requests = requests.withColumns({"_start": date_value("start_date"), "_end": date_value("end_date")})
     rules = [
         (missing("name"), missing_message(REQUIRED["projects"])),
-        (truthy("start_date") & start.isNull(), F.lit("start_date must be YYYY-MM-DD.")),
-        (truthy("end_date") & end.isNull(), F.lit("end_date must be YYYY-MM-DD.")),
-        (truthy("start_date") & truthy("end_date") & (end < start), F.lit("end_date must be on or after start_date.")),
+        (given("start_date") & start.isNull(), F.lit("start_date must be YYYY-MM-DD.")),
+        (given("end_date") & end.isNull(), F.lit("end_date must be YYYY-MM-DD.")),
+        (given("start_date") & given("end_date") & (end < start), F.lit("end_date must be on or after start_date.")),
     ]
     df = _target_found(requests, projects_ids)
     typed = [
@@ -195,8 +201,8 @@ def validate_projects(requests: DataFrame, projects_ids: DataFrame) -> DataFrame
         F.when(field_type("description") == "string", field_text("description"))
         .when(field_type("description").isin("number", "bool", "array", "object"), field_text("description"))
         .alias("description"),
-        F.when(truthy("start_date"), start).alias("start_date"),
-        F.when(truthy("end_date"), end).alias("end_date"),
+        F.when(given("start_date"), start).alias("start_date"),
+        F.when(given("end_date"), end).alias("end_date"),
     ]
     return _finish(df, first_failure(rules), [], typed)
 

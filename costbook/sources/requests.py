@@ -29,12 +29,13 @@ INVALID_JSON = "Invalid JSON payload."
 NOT_AN_OBJECT = "JSON body must be an object."
 
 TYPED = T.StructType([T.StructField("t", T.StringType()), T.StructField("v", T.StringType())])
-FIELD_MAP = T.MapType(T.StringType(), TYPED)
+# Field names travel as values: a JSON reader limits the length of a name, but not of a value.
+FIELD_LIST = T.ArrayType(T.StructType([T.StructField("k", T.StringType()), T.StructField("f", TYPED)]))
 DECODED = T.StructType(
     [
         T.StructField("keys", T.ArrayType(T.StringType())),
-        T.StructField("fields", FIELD_MAP),
-        T.StructField("entries", T.ArrayType(FIELD_MAP)),
+        T.StructField("fields", FIELD_LIST),
+        T.StructField("entries", T.ArrayType(FIELD_LIST)),
     ]
 )
 
@@ -59,6 +60,9 @@ def _make_decoder():
             return {"t": "array", "v": json.dumps(value, allow_nan=True)}
         return {"t": "object", "v": json.dumps(value, allow_nan=True)}
 
+    def listed(value: dict) -> list:
+        return [{"k": k, "f": typed(v)} for k, v in value.items()]
+
     def decode_one(body):
         if body is None or body == "":
             return required, None
@@ -68,10 +72,10 @@ def _make_decoder():
             return invalid, None
         if not isinstance(value, dict):
             return not_object, None
-        decoded = {"keys": sorted(value.keys()), "fields": {k: typed(v) for k, v in value.items()}}
+        decoded = {"keys": sorted(value.keys()), "fields": listed(value)}
         entries = value.get("entries")
         if isinstance(entries, list):
-            decoded["entries"] = [{k: typed(v) for k, v in e.items()} if isinstance(e, dict) else None for e in entries]
+            decoded["entries"] = [listed(e) if isinstance(e, dict) else None for e in entries]
         return None, json.dumps(decoded, allow_nan=False)
 
     @F.pandas_udf("struct<error:string,decoded:string>")
@@ -97,9 +101,13 @@ def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
         .when(too_large, F.lit(BODY_TOO_LARGE))
         .otherwise(F.col("_d.error"))
     )
-    return out.withColumn("body_error", error).withColumn(
-        "decoded", F.from_json(F.col("_d.decoded"), DECODED)
-    ).drop("_d")
+    read = F.from_json(F.col("_d.decoded"), DECODED)
+    decoded = F.struct(
+        read["keys"].alias("keys"),
+        F.map_from_entries(read["fields"]).alias("fields"),
+        F.transform(read["entries"], F.map_from_entries).alias("entries"),
+    )
+    return out.withColumn("body_error", error).withColumn("decoded", F.when(F.col("_d.decoded").isNotNull(), decoded)).drop("_d")
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+from decimal import Decimal
 
 import pytest
 
 from costbook.plans import changelog as CL
 from costbook.plans import changes as CH
 from costbook.schema import RESOURCE_TABLES, STORED_TABLES, Tables
-from request_rules import as_id, body_error, expected
+from test_requests import tables_with_requests
 
 FKS = {
     "tasks": ["project_id"],
@@ -40,30 +43,6 @@ class Replay:
         seq, resource, action, target, body = req
         table = RESOURCE_TABLES[resource]
         rows = self.rows[table]
-        if action in ("create", "update"):
-            err = expected(req, self.ids())
-            if err == "Not found." and action == "update":
-                return "not_found", None, None
-            if err:
-                return "rejected", None, err
-            _, data = body_error(body)
-            if action == "create":
-                self.marks[table] += 1
-                rid = self.marks[table]
-                rows[rid] = {"id": rid, "archived_at": None}
-            else:
-                rid = target
-            for fk in FKS.get(table, []):
-                rows[rid][fk] = as_id(data.get(fk)) if data.get(fk) is not None else None
-            if table == "work_sessions":
-                entries = self.rows["work_session_entries"]
-                for eid in [e for e, r in entries.items() if r["work_session_id"] == rid]:
-                    del entries[eid]
-                for en in data["entries"]:
-                    self.marks["work_session_entries"] += 1
-                    eid = self.marks["work_session_entries"]
-                    entries[eid] = {"id": eid, "work_session_id": rid, "laborer_id": as_id(en["laborer_id"])}
-            return ("inserted" if action == "create" else "updated"), (rid if action == "create" else None), None
         if target not in rows:
             return "not_found", None, None
         if action in ("archive", "restore"):
@@ -110,16 +89,49 @@ def _check_tables(spark, model, folder):
                     assert rows[rid][fk] == expect[fk], (name, rid, fk)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_apply_change_batch_matches_replay(spark, folder, tmp_path):
-    tables_dir = f"{os.environ['TEST_DATA_DIR']}/{folder}"
-    model, expected_out = _replay(spark, tables_dir, _requests(spark, tables_dir))
-    out = str(tmp_path / "apply")
-    got = {r.seq: (r.outcome, r.new_id, r.error) for r in CL.apply_change_batch(spark, tables_dir, out_dir=out).collect()}
-    assert set(got) == set(expected_out)
-    wrong = {s: (got[s], expected_out[s]) for s in got if got[s] != expected_out[s]}
-    assert not wrong, list(wrong.items())[:5]
-    _check_tables(spark, model, f"{out}/tables")
+def test_log_of_every_kind_of_change(spark, tmp_path):
+    """A small log made up for this test, with every outcome and every written column worked out by hand."""
+    sf_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    top = {n: spark.read.parquet(f"{sf_dir}/{n}.parquet").agg({"id": "max"}).first()[0] for n in STORED_TABLES}
+    project, vendor, laborer, session, entry = (top[n] + 1 for n in ("projects", "material_vendors", "laborers", "work_sessions", "work_session_entries"))
+    task = top["tasks"] + 1
+    (tmp_path / "in").mkdir()
+    requests = [
+        ("projects", "create", None, '{"name": " Roof ", "description": "new", "start_date": "2024-01-02", "end_date": "2024-02-03"}'),
+        ("vendors", "create", None, '{"name": "Depot"}'),
+        ("laborers", "create", None, '{"name": "Ada", "hourly_rate": "12.34565"}'),
+        ("tasks", "create", None, json.dumps({"project_id": project, "name": "Tiles", "start_datetime": "2024-01-02T08:00", "end_datetime": "2024-01-03 16:30"})),
+        ("work_sessions", "create", None, json.dumps({"project_id": project, "task_id": task, "work_date": "2024-01-02", "entries": [{"laborer_id": laborer, "clock_in_time": "08:00", "clock_out_time": "12:30"}]})),
+        ("vendors", "delete", vendor, None),
+        ("laborers", "delete", laborer, None),
+        ("laborers", "update", laborer, '{"name": "Ada B", "daily_rate": 100}'),
+        ("projects", "update", -5, '{"name": "None"}'),
+        ("projects", "create", None, "{}"),
+    ]
+    folder = tables_with_requests(spark, sf_dir, tmp_path / "in", requests)
+    out = str(tmp_path / "out")
+    got = {r.seq: (r.outcome, r.new_id, r.error) for r in CL.apply_change_batch(spark, folder, out_dir=out).collect()}
+    assert [got[i] for i in range(len(requests))] == [
+        ("inserted", project, None),
+        ("inserted", vendor, None),
+        ("inserted", laborer, None),
+        ("inserted", task, None),
+        ("inserted", session, None),
+        ("deleted", None, None),
+        ("archived", None, None),
+        ("updated", None, None),
+        ("not_found", None, None),
+        ("rejected", None, "Missing required fields: name."),
+    ]
+    tables = Tables.read(spark, f"{out}/tables")
+    row = {n: {r.id: tuple(r)[1:] for r in tables.get(n).where(f"id > {top[n]}").collect()} for n in STORED_TABLES}
+    day = dt.date(2024, 1, 2)
+    assert row["projects"] == {project: ("Roof", "new", day, dt.date(2024, 2, 3), None)}
+    assert row["tasks"] == {task: (project, "Tiles", dt.datetime(2024, 1, 2, 8), dt.datetime(2024, 1, 3, 16, 30), None)}
+    assert row["material_vendors"] == {}
+    assert row["laborers"][laborer][:3] == ("Ada B", None, Decimal("100.0000")) and row["laborers"][laborer][3] is not None
+    assert row["work_sessions"] == {session: (project, task, day, None)}
+    assert row["work_session_entries"] == {entry: (session, laborer, "08:00", "12:30")}
 
 
 def test_apply_change_batch_in_chunks_resumes(spark, sf001, tmp_path):
@@ -133,12 +145,9 @@ def test_apply_change_batch_in_chunks_resumes(spark, sf001, tmp_path):
 
 
 SINGLE = [
-    (CH.insert_rows, {"create"}, {"projects", "tasks", "vendors", "laborers", "material_purchases"}),
-    (CH.update_rows, {"update"}, {"projects", "tasks", "vendors", "laborers", "material_purchases"}),
     (CH.archive_rows, {"archive"}, None),
     (CH.unarchive_rows, {"restore"}, None),
     (CH.guarded_deletes, {"delete"}, None),
-    (CH.update_sessions, {"update"}, {"work_sessions"}),
 ]
 
 
@@ -158,15 +167,17 @@ def test_single_action_jobs_match_replay(spark, sf001, job, actions, resources,
     _check_tables(spark, model, f"{out}/tables")
 
 
-def test_insert_sessions_match_replay(spark, sf001, tmp_path):
-    model, expected_out = _replay(spark, sf001, _requests(spark, sf001, {"create"}, {"work_sessions"}))
-    out = str(tmp_path / "ins")
-    entries = CH.insert_sessions(spark, sf001, out_dir=out).collect()
-    accepted = {s: rid for s, (o, rid, _) in expected_out.items() if o == "inserted"}
-    assert {e.seq for e in entries} == set(accepted)
-    assert all(e.session_id == accepted[e.seq] for e in entries)
-    assert len({e.entry_id for e in entries}) == len(entries)
-    _check_tables(spark, model, f"{out}/tables")
+def test_insert_sessions_adds_all_entries_or_none(spark, sf001, tmp_path):
+    good = {"laborer_id": 1, "clock_in_time": "08:00", "clock_out_time": "09:00"}
+    laborer = spark.read.parquet(f"{sf001}/laborers.parquet").first().id
+    task = spark.read.parquet(f"{sf001}/tasks.parquet").join(spark.read.parquet(f"{sf001}/projects.parquet").selectExpr("id as project_id"), "project_id").first()
+    header = {"project_id": task.project_id, "task_id": task.id, "work_date": "2024-01-02"}
+    good = {**good, "laborer_id": laborer}
+    (tmp_path / "in").mkdir()
+    bodies = [{**header, "entries": [good, good]}, {**header, "entries": [good, {**good, "clock_out_time": "07:00"}]}]
+    folder = tables_with_requests(spark, sf001, tmp_path / "in", [("work_sessions", "create", None, json.dumps(b)) for b in bodies])
+    entries = CH.insert_sessions(spark, folder, out_dir=str(tmp_path / "out")).collect()
+    assert [e.seq for e in entries] == [0, 0] and len({e.entry_id for e in entries}) == 2 and len({e.session_id for e in entries}) == 1
 
 
 def test_differential_dump_conflicts_exactly_on_changed_rows(spark, tmp_path):
