@@ -153,3 +153,11 @@ def test_estimate_example(spark):
     got = {r.scenario_id: r for r in E.estimate_project_total(plans, purchases, tasks, sessions, entries).collect()}
     assert (got[1].material_cost, got[1].labor_cost, got[1].delivery_cost, got[1].total_cost) == (160.0, 200.0, 15.0, 375.0)
     assert got[1].unpriced_lines == 0 and got[2].unpriced_lines == 1 and got[2].total_cost == 0.0
+
+
+def test_components_follow_chains_of_any_length(spark):
+    from costbook.operators.materials import connected_components
+
+    links = spark.range(1, 150).selectExpr("id AS a", "id + 1 AS b")
+    labels = connected_components(spark.range(1, 152).selectExpr("id AS v"), links).collect()
+    assert {r.v: r.label for r in labels} == {**dict.fromkeys(range(1, 151), 1), 151: 151}
