@@ -2,9 +2,11 @@
 
 Texts that agree in a whole band of their signatures share a bucket. Each
 bucket's least id is compared with the others, text by text; those that turn
-out unlike it are compared with the next 8 ids, then 64, and so on, until every
-text shares a group with one of those or was compared with all before it. So a bucket of n copies gives
-about n links, not n².
+out unlike it are compared with the next 32 ids, then 1024, and so on, until
+every text shares a group with one of those or was compared with all before it.
+So a bucket of n copies gives about n links, not n². From the second time on,
+texts are only fetched if the whole signatures allow that they are alike: a
+passage that many texts share can bring unlike ones into one bucket.
 Links are then followed to groups.
 """
 
@@ -15,9 +17,9 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from costbook.llm.words import mix, text_blocks
+from costbook.llm.words import BASE, mix, text_blocks
 from costbook.session import cut_lineage
 
 #: Gives hashes of a text column's shingles and the text each belongs to.
@@ -54,38 +56,67 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, shingler: Shingler, thresh
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
-def links(signatures: DataFrame, texts: DataFrame, shingler: Shingler, threshold: float) -> DataFrame:
+def signature_columns(signature: np.ndarray, bands: int) -> list[pa.Array]:
+    """`bands`, one 64-bit key for each band of each signature, and `marks`, 4 bits of every coordinate in 64-bit words."""
+    values = np.ascontiguousarray(signature).view(np.uint64)
+    parts = values.reshape(len(values), bands, -1)
+    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(values), 1))  # keys of different bands differ
+    for i in range(parts.shape[2]):
+        keys = mix(keys * BASE + parts[:, :, i])
+    bits = np.zeros((len(values), -(-values.shape[1] // 16) * 16), np.uint64)
+    bits[:, : values.shape[1]] = mix(values) >> np.uint64(60)
+    marks = np.bitwise_or.reduce(bits.reshape(len(values), -1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=2)
+    return [pa.FixedSizeListArray.from_arrays(x.view(np.int64).ravel(), x.shape[1]).cast(pa.list_(pa.int64())) for x in (keys, marks)]
+
+
+def may_be_similar(left: str, right: str, coordinates: int, threshold: float) -> Column:
+    """Whether two signatures' marks agree often enough for texts that are `threshold` alike.
+
+    The bound lies 4.5 standard deviations below what such texts agree in, so
+    it costs fewer than one in 10,000 of them, and none that are much closer.
+    """
+    miss = (1 - threshold) * 15 / 16
+    most = coordinates * miss + 4.5 * (coordinates * miss * (1 - miss)) ** 0.5
+    unlike = F.lit(0)
+    for i in range(-(-coordinates // 16)):
+        bits = F.col(left)[i].bitwiseXOR(F.col(right)[i])
+        for step in (1, 2):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
+        unlike += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return unlike <= most
+
+
+def links(signatures: DataFrame, texts: DataFrame, shingler: Shingler, threshold: float, coordinates: int) -> DataFrame:
     """Links (a, b) between similar texts, a < b, enough to connect each bucket's similar texts.
 
-    `signatures` has an id per distinct text and its `bands`; `texts` has id and text.
+    `signatures` has an id per distinct text, its `bands` and the `marks` of its
+    `coordinates`; `texts` has id and text.
     """
     rows = signatures.select("id", F.explode("bands").alias("band"))
     first = rows.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("band", "a")
-    rows = cut_lineage(rows.join(first, "band").select("band", "id"))
+    rows = cut_lineage(rows.join(first, "band").select("band", "a", "id"))
     wanted = rows.select("id").distinct()
     # The texts are dealt out by id at every size; ids in buckets grow with the corpus.
     texts = cut_lineage(texts.join(wanted.hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]))
+    compared = rows.where("id > a").select("band", "a", F.col("id").alias("b"), F.lit(True).alias("follows"))
     found, leaders = [], 1
     while True:
-        if leaders == 1:
-            chosen = rows.groupBy("band").agg(F.min("id").alias("a"), F.min("id").alias("last"))
-        else:
-            order = Window.partitionBy("band").orderBy("id")
-            chosen = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= leaders).select("band", F.col("id").alias("a"))
-            chosen = chosen.withColumn("last", F.max("a").over(Window.partitionBy("band")))
-        compared = cut_lineage(rows.join(chosen, "band").where("id > a").select("band", "a", F.col("id").alias("b"), (F.col("id") > F.col("last")).alias("follows")))
-        found.append(cut_lineage(similar_pairs(compared.select("a", "b").distinct(), texts, shingler, threshold)))
+        found.append(cut_lineage(similar_pairs(compared.where("a IS NOT NULL").select("a", "b").distinct(), texts, shingler, threshold)))
         # Texts that already share a group, by whatever bucket, needn't be compared again.
         group = groups(reduce(DataFrame.union, found))
         root_a, root_b = (group.select(F.col("id").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-        placed = compared.join(root_a, "a", "left").join(root_b, "b", "left")
-        linked = F.coalesce("root_a", "a") == F.coalesce("root_b", "b")
-        rest = placed.groupBy("band", "b", "follows").agg(F.max(linked).alias("linked")).where("follows AND NOT linked")
+        placed = compared.where("follows").join(root_a, "a", "left").join(root_b, "b", "left")
+        linked = F.coalesce(F.coalesce("root_a", "a") == F.coalesce("root_b", "b"), F.lit(False))
+        rest = cut_lineage(placed.groupBy("band", "b").agg(F.max(linked).alias("linked")).where("NOT linked").select("band", "b"))
         several = rest.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-        rows = cut_lineage(rest.join(several, "band", "left_semi").select("band", F.col("b").alias("id")))
+        rows = rest.join(several, "band", "left_semi").join(signatures.select(F.col("id").alias("b"), F.col("marks").alias("marks_b")), "b")
+        rows = cut_lineage(rows.withColumn("n", F.row_number().over(Window.partitionBy("band").orderBy("b"))))
         if rows.isEmpty():
             return reduce(DataFrame.union, found).distinct()
-        leaders *= 8
+        leaders *= 32
+        chosen = rows.where(F.col("n") <= leaders).select(F.col("band").alias("band_a"), F.col("b").alias("a"), F.col("marks_b").alias("marks_a"))
+        near = (F.col("band") == F.col("band_a")) & (F.col("b") > F.col("a")) & may_be_similar("marks_a", "marks_b", coordinates, threshold)
+        compared = cut_lineage(rows.join(chosen, near, "left").select("band", "a", "b", (F.col("n") > leaders).alias("follows")))
 
 
 def groups(links: DataFrame) -> DataFrame:
@@ -95,6 +126,7 @@ def groups(links: DataFrame) -> DataFrame:
     of its neighbourhood, which halves the longest path, until nothing moves.
     """
     edges = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("up")).where("id > up").distinct()
+    before = None
     while True:
         both = edges.union(edges.select(F.col("up").alias("id"), F.col("id").alias("up")))
         least = both.groupBy("id").agg(F.least(F.min("up"), F.col("id")).alias("root"))
@@ -105,6 +137,7 @@ def groups(links: DataFrame) -> DataFrame:
         top = large.groupBy("id").agg(F.min("up").alias("root"))
         small = large.join(top, "id").select(F.when(F.col("up") == F.col("root"), F.col("id")).otherwise(F.col("up")).alias("id"), F.col("root").alias("up"))
         new = cut_lineage(small.where("id > up").distinct())
-        if new.exceptAll(edges).isEmpty() and edges.exceptAll(new).isEmpty():
+        now = new.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "up")), F.bit_xor(F.xxhash64("up", "id"))).first()
+        if now == before:
             return new.select("id", F.col("up").alias("root"))
-        edges = new
+        edges, before = new, now

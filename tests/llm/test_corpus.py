@@ -13,10 +13,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, functions as F
 
 from costbook.llm import decontamination, language_scores, line_duplicates, mixing, near_duplicates, quality_classifier, quality_rules, sharding, token_counts, token_files
-from costbook.llm.near_copies import groups
+from costbook.llm.near_copies import groups, links
 from costbook.llm.pretokens import tokenizer_file
 
 WORDS = [f"{a}{b}" for a in ("ba", "ce", "di", "fo", "gu", "ö") for b in ("l", "m", "n", "rs", "t", "v", "x", "z")]
@@ -120,6 +120,17 @@ def test_groups_follow_long_chains(spark):
     assert {r.root for r in groups(chain).collect()} == {1}
 
 
+def test_links_within_one_crowded_bucket(spark):
+    """Texts that share a passage but are unlike; every fifth one has a near copy much later in the bucket."""
+    passage = [f"shared{i}" for i in range(60)]
+    texts = [" ".join(passage + [f"own{n}x{i}" for i in range(40)]) for n in range(60)]
+    texts += [t + " end" for t in texts[4::5]]
+    table = documents(spark, texts)
+    crowded = near_duplicates.signatures(table).withColumn("bands", F.array(F.lit(1).cast("long")))
+    found = links(crowded, table.select(F.col("doc_id").alias("id"), "text"), near_duplicates.shingles, 0.8, near_duplicates.COORDINATES)
+    assert sorted(map(tuple, found.collect())) == [(n, 60 + n // 5) for n in range(4, 60, 5)]
+
+
 def test_repeated_lines(spark, texts):
     got = {r.doc_id: (r.n_lines, r.repeated_lines) for r in line_duplicates.repeated_lines(documents(spark, texts)).collect()}
     repeated = {7: [0], 8: [0], 9: [1]}
