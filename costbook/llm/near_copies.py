@@ -13,7 +13,6 @@ Links are then followed to groups.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -99,20 +98,26 @@ def links(signatures: DataFrame, texts: DataFrame, shingler: Shingler, threshold
     # The texts are dealt out by id at every size; ids in buckets grow with the corpus.
     texts = cut_lineage(texts.join(wanted.hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]))
     compared = rows.where("id > a").select("band", "a", F.col("id").alias("b"), F.lit(True).alias("follows"))
-    found, leaders = [], 1
+    leaders = 1
     while True:
-        found.append(cut_lineage(similar_pairs(compared.where("a IS NOT NULL").select("a", "b").distinct(), texts, shingler, threshold)))
+        alike = cut_lineage(similar_pairs(compared.where("a IS NOT NULL").select("a", "b").distinct(), texts, shingler, threshold))
+        known = alike if leaders == 1 else known.union(alike)
+        waiting = compared.where("follows")
+        if waiting.isEmpty():
+            return known
         # Texts that already share a group, by whatever bucket, needn't be compared again.
-        group = groups(reduce(DataFrame.union, found))
+        group = groups(known)
+        known = group.select(F.col("root").alias("a"), F.col("id").alias("b"))
         root_a, root_b = (group.select(F.col("id").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-        placed = compared.where("follows").join(root_a, "a", "left").join(root_b, "b", "left")
+        placed = waiting.join(root_a, "a", "left").join(root_b, "b", "left")
         linked = F.coalesce(F.coalesce("root_a", "a") == F.coalesce("root_b", "b"), F.lit(False))
-        rest = cut_lineage(placed.groupBy("band", "b").agg(F.max(linked).alias("linked")).where("NOT linked").select("band", "b"))
-        several = rest.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-        rows = rest.join(several, "band", "left_semi").join(signatures.select(F.col("id").alias("b"), F.col("marks").alias("marks_b")), "b")
-        rows = cut_lineage(rows.withColumn("n", F.row_number().over(Window.partitionBy("band").orderBy("b"))))
+        rest = placed.groupBy("band", "b").agg(F.max(linked).alias("linked")).where("NOT linked").select("band", "b")
+        by_id = Window.partitionBy("band").orderBy("b")
+        rows = rest.join(signatures.select(F.col("id").alias("b"), F.col("marks").alias("marks_b")), "b")
+        rows = rows.withColumns({"n": F.row_number().over(by_id), "next": F.lead("b").over(by_id)}).where("n > 1 OR next IS NOT NULL")
+        rows = cut_lineage(rows.drop("next"))
         if rows.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
+            return known
         leaders *= 32
         chosen = rows.where(F.col("n") <= leaders).select(F.col("band").alias("band_a"), F.col("b").alias("a"), F.col("marks_b").alias("marks_a"))
         near = (F.col("band") == F.col("band_a")) & (F.col("b") > F.col("a")) & may_be_similar("marks_a", "marks_b", coordinates, threshold)
@@ -120,24 +125,27 @@ def links(signatures: DataFrame, texts: DataFrame, shingler: Shingler, threshold
 
 
 def groups(links: DataFrame) -> DataFrame:
-    """id and the least id of its connected group, for every id that has a link.
+    """id and the least id of its connected group, for every linked id but that least one.
 
     Distributed union-find: each round hangs every id under the least neighbour
-    of its neighbourhood, which halves the longest path, until nothing moves.
+    of its neighbourhood, which halves the longest path, until every id hangs
+    under one root.
     """
     edges = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("up")).where("id > up").distinct()
-    before = None
-    while True:
+    while not hang_under_roots(edges):
         both = edges.union(edges.select(F.col("up").alias("id"), F.col("id").alias("up")))
         least = both.groupBy("id").agg(F.least(F.min("up"), F.col("id")).alias("root"))
         # Neighbours with larger ids hang under the least id around.
-        large = both.where("up > id").join(least, "id").select(F.col("up").alias("id"), F.col("root").alias("up"))
-        large = cut_lineage(large.distinct())
+        large = both.where("up > id").join(least, "id").select(F.col("up").alias("id"), F.col("root").alias("up")).distinct()
         # Of several ids above, all others hang under the least one.
         top = large.groupBy("id").agg(F.min("up").alias("root"))
         small = large.join(top, "id").select(F.when(F.col("up") == F.col("root"), F.col("id")).otherwise(F.col("up")).alias("id"), F.col("root").alias("up"))
-        new = cut_lineage(small.where("id > up").distinct())
-        now = new.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "up")), F.bit_xor(F.xxhash64("up", "id"))).first()
-        if now == before:
-            return new.select("id", F.col("up").alias("root"))
-        edges, before = new, now
+        edges = cut_lineage(small.where("id > up").distinct())
+    return edges.toDF("id", "root")
+
+
+def hang_under_roots(edges: DataFrame) -> bool:
+    """Whether every id has one `up`, which has none itself."""
+    ends = edges.select("id", F.lit(1).alias("above"), F.lit(0).alias("below")).union(edges.select("up", F.lit(0), F.lit(1)))
+    ends = ends.groupBy("id").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return ends.where("above > 1 OR above = 1 AND below = 1").isEmpty()
