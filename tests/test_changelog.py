@@ -9,9 +9,12 @@ from decimal import Decimal
 
 import pytest
 
+from costbook.operators.changelog import apply_change_log
+from costbook.operators.changes import high_water_marks
 from costbook.plans import changelog as CL
 from costbook.plans import changes as CH
-from costbook.schema import RESOURCE_TABLES, STORED_TABLES, Tables
+from costbook.schema import RESOURCE_TABLES, STORED_TABLES, Tables, read_table
+from costbook.sources.requests import parse_change_requests
 from test_requests import tables_with_requests
 
 FKS = {
@@ -144,6 +147,22 @@ def test_apply_change_batch_in_chunks_resumes(spark, sf001, tmp_path):
     assert {r.seq: tuple(r) for r in again.collect()} == whole
 
 
+def test_id_marks_count_new_entries(spark, tmp_path):
+    """A session with two entries, made up for this test, raises both marks, so a later part of the log can't reuse the ids."""
+    sf_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    task = spark.read.parquet(f"{sf_dir}/tasks.parquet").join(spark.read.parquet(f"{sf_dir}/projects.parquet").selectExpr("id as project_id"), "project_id").first()
+    laborer = spark.read.parquet(f"{sf_dir}/laborers.parquet").first().id
+    top = spark.read.parquet(f"{sf_dir}/work_session_entries.parquet").agg({"id": "max"}).first()[0]
+    entry = {"laborer_id": laborer, "clock_in_time": "08:00", "clock_out_time": "09:00"}
+    body = json.dumps({"project_id": task.project_id, "task_id": task.id, "work_date": "2024-01-02", "entries": [entry, entry]})
+    (tmp_path / "in").mkdir()
+    folder = tables_with_requests(spark, sf_dir, tmp_path / "in", [("work_sessions", "create", None, body)])
+    tables = Tables.read(spark, folder)
+    before = high_water_marks(tables)
+    _, _, after = apply_change_log(tables, parse_change_requests(read_table(spark, folder, "change_requests")), marks=before)
+    assert after == before | {"work_sessions": before["work_sessions"] + 1, "work_session_entries": top + 2}
+
+
 SINGLE = [
     (CH.archive_rows, {"archive"}, None),
     (CH.unarchive_rows, {"restore"}, None),
