@@ -1,13 +1,14 @@
 """Links and groups of similar texts, found through shared signature bands.
 
 Texts that agree in a whole band of their signatures share a bucket. Each
-bucket's least id is compared with the others, text by text; those that turn
-out unlike it are compared with the next 32 ids, then 1024, and so on, until
-every text shares a group with one of those or was compared with all before it.
-So a bucket of n copies gives about n links, not n². From the second time on,
-texts are only fetched if the whole signatures allow that they are alike: a
-passage that many texts share can bring unlike ones into one bucket.
-Links are then followed to groups.
+bucket's least id is compared with the others, text by text. Then 30 more of its
+texts are, then 900, and so on, those with the most links first, each with all
+texts that aren't in its group yet. A bucket is done when the texts that have
+not been compared with all others share one group, so a bucket of n copies gives
+about n comparisons, not n², and no link between different groups is missed.
+From the second time on, texts are only fetched if the whole signatures allow
+that they are alike: a passage that many texts share can bring unlike ones into
+one bucket. Links are then followed to groups.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def may_be_similar(left: str, right: str, coordinates: int, threshold: float) ->
 
 
 def links(signatures: DataFrame, texts: DataFrame, shingler: Shingler, threshold: float, coordinates: int) -> DataFrame:
-    """Links (a, b) between similar texts, a < b, enough to connect each bucket's similar texts.
+    """Links (a, b) between texts of one group, a < b, enough to connect each bucket's similar texts.
 
     `signatures` has an id per distinct text, its `bands` and the `marks` of its
     `coordinates`; `texts` has id and text.
@@ -97,31 +98,30 @@ def links(signatures: DataFrame, texts: DataFrame, shingler: Shingler, threshold
     wanted = rows.select("id").distinct()
     # The texts are dealt out by id at every size; ids in buckets grow with the corpus.
     texts = cut_lineage(texts.join(wanted.hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]))
-    compared = rows.where("id > a").select("band", "a", F.col("id").alias("b"), F.lit(True).alias("follows"))
-    leaders = 1
+    waiting = rows.where("id > a")
+    pairs, waiting = waiting.select("a", F.col("id").alias("b")), waiting.select("band", "id")
+    known, leaders = None, 1
     while True:
-        alike = cut_lineage(similar_pairs(compared.where("a IS NOT NULL").select("a", "b").distinct(), texts, shingler, threshold))
-        known = alike if leaders == 1 else known.union(alike)
-        waiting = compared.where("follows")
-        if waiting.isEmpty():
-            return known
-        # Texts that already share a group, by whatever bucket, needn't be compared again.
-        group = groups(known)
+        alike = cut_lineage(similar_pairs(pairs.distinct(), texts, shingler, threshold))
+        group = groups(alike if known is None else known.union(alike))
         known = group.select(F.col("root").alias("a"), F.col("id").alias("b"))
-        root_a, root_b = (group.select(F.col("id").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-        placed = waiting.join(root_a, "a", "left").join(root_b, "b", "left")
-        linked = F.coalesce(F.coalesce("root_a", "a") == F.coalesce("root_b", "b"), F.lit(False))
-        rest = placed.groupBy("band", "b").agg(F.max(linked).alias("linked")).where("NOT linked").select("band", "b")
-        by_id = Window.partitionBy("band").orderBy("b")
-        rows = rest.join(signatures.select(F.col("id").alias("b"), F.col("marks").alias("marks_b")), "b")
-        rows = rows.withColumns({"n": F.row_number().over(by_id), "next": F.lead("b").over(by_id)}).where("n > 1 OR next IS NOT NULL")
-        rows = cut_lineage(rows.drop("next"))
-        if rows.isEmpty():
+        # Texts that share a group, by whatever bucket, needn't be compared.
+        placed = waiting.join(group, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+        mixed = placed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("band")
+        ends = alike.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+        waiting = cut_lineage(placed.join(mixed, "band").join(ends, "id", "left").join(signatures.select("id", "marks"), "id"))
+        if waiting.isEmpty():
             return known
-        leaders *= 32
-        chosen = rows.where(F.col("n") <= leaders).select(F.col("band").alias("band_a"), F.col("b").alias("a"), F.col("marks_b").alias("marks_a"))
-        near = (F.col("band") == F.col("band_a")) & (F.col("b") > F.col("a")) & may_be_similar("marks_a", "marks_b", coordinates, threshold)
-        compared = cut_lineage(rows.join(chosen, near, "left").select("band", "a", "b", (F.col("n") > leaders).alias("follows")))
+        leaders *= 30
+        # What was just linked leads: it may be like texts that the leaders before it weren't like.
+        order = Window.partitionBy("band").orderBy(F.desc_nulls_last("links"), "id")
+        leading = cut_lineage(waiting.withColumn("n", F.row_number().over(order)).where(F.col("n") <= leaders))
+        led = waiting.join(leading.select("band", "id", "n"), ["band", "id"], "left")
+        chosen = leading.select(F.col("band").alias("band_a"), F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("marks").alias("marks_a"), F.col("n").alias("n_a"))
+        apart = (F.col("band") == F.col("band_a")) & (F.col("root") != F.col("root_a")) & (F.col("n").isNull() | (F.col("n") > F.col("n_a")))
+        near = led.join(chosen, apart & may_be_similar("marks_a", "marks", coordinates, threshold))
+        pairs = near.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
+        waiting = led.where("n IS NULL").select("band", "id")
 
 
 def groups(links: DataFrame) -> DataFrame:

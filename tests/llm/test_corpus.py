@@ -131,6 +131,21 @@ def test_links_within_one_crowded_bucket(spark):
     assert sorted(map(tuple, found.collect())) == [(n, 60 + n // 5) for n in range(4, 60, 5)]
 
 
+def test_links_through_a_text_that_is_not_the_first_of_its_bucket(spark):
+    """Edited copies that are like their original, which comes last, but not like each other."""
+    original = [f"word{i}" for i in range(250)]
+    texts = []
+    for n in range(40):
+        copy = list(original)
+        for place in range(n + 5, 250, 62)[:4]:
+            copy[place] = f"edit{n}"
+        texts.append(" ".join(copy))
+    table = documents(spark, [*texts, " ".join(original)])
+    crowded = near_duplicates.signatures(table).withColumn("bands", F.array(F.lit(1).cast("long")))
+    found = links(crowded, table.select(F.col("doc_id").alias("id"), "text"), near_duplicates.shingles, 0.8, near_duplicates.COORDINATES)
+    assert {r.id: r.root for r in groups(found).collect()} == {i: 0 for i in range(1, 41)}
+
+
 def test_repeated_lines(spark, texts):
     got = {r.doc_id: (r.n_lines, r.repeated_lines) for r in line_duplicates.repeated_lines(documents(spark, texts)).collect()}
     repeated = {7: [0], 8: [0], 9: [1]}
