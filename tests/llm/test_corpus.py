@@ -115,6 +115,12 @@ def test_near_duplicates(spark, texts):
     assert sorted(r.doc_id for r in near_duplicates.one_of_each_group(twice).collect()) == [i for i in range(len(texts)) if i not in (7, 8)]
 
 
+def test_signatures_ignore_how_often_a_text_repeats_itself():
+    text = sentence(5, 80)
+    once, thrice = (near_duplicates.throw_darts(*near_duplicates.shingles(pa.array([t])), 1) for t in (" ".join([text] * 2), " ".join([text] * 6)))
+    assert np.isfinite(once).all() and (once == thrice).all()
+
+
 def test_groups_follow_long_chains(spark):
     chain = spark.range(1, 200).selectExpr("id AS a", "id + 1 AS b")
     assert {r.root for r in groups(chain).collect()} == {1}
