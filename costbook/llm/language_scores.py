@@ -1,68 +1,75 @@
 """Scores documents by how much more they read like a target than like the corpus.
 
 Two bigram models, one of the target's texts and one of all documents, share
-one vocabulary, one smoothing and one table layout. A document's score is the
-mean over its words of the background model's loss less the target model's.
+one vocabulary and one smoothing. A document's score is the mean over its words
+of the background model's loss less the target model's. Both models are one
+Spark table with a row for each distinct word pair, so they grow with the corpus
+and no two words share a count.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from costbook.llm.words import BASE, PRINTED, find_words, mix, text_blocks
+from costbook.session import cut_lineage
 
-#: Words and word pairs share cells by hash, so both tables have a fixed size.
-WORD_BITS, PAIR_BITS = 16, 18
-WORDS, PAIRS = 1 << WORD_BITS, 1 << PAIR_BITS
 PRIOR = 20.0
 
 
-def cells(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word cell and pair cell of every word, and each text's first word; a text's first word follows a border."""
+def word_pairs(column: pa.Array, by_text: bool) -> tuple[np.ndarray, ...]:
+    """Distinct pairs of neighbouring words: text, hash before, hash and count; then the number of words of each text.
+
+    The word before a text's first one is 0. Without `by_text`, pairs of
+    different texts are counted together.
+    """
     words, _, _ = find_words(column, PRINTED)
     before = np.zeros_like(words.hash)
     before[1:] = words.hash[:-1]
     before[words.first[:-1][np.diff(words.first) > 0]] = 0
-    word = (words.hash >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    pair = (mix(before * BASE + words.hash) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-    return word, pair, words.first
+    key, text = mix(before * BASE + words.hash), words.text_of_word()
+    if by_text:
+        key = key ^ mix(text.astype(np.uint64))
+    _, at, n = np.unique(key, return_index=True, return_counts=True)
+    if by_text:
+        order = np.argsort(at)  # a text's pairs stay together
+        at, n = at[order], n[order]
+    return text[at], before[at].view(np.int64), words.hash[at].view(np.int64), n, np.diff(words.first)
 
 
-def count_cells(texts: DataFrame) -> np.ndarray:
-    """How often each word cell, then each pair cell, occurs in all texts."""
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """before, word and n: how often each pair occurs in blocks of the texts."""
 
     def count(batches):
-        total = np.zeros(WORDS + PAIRS, np.int64)
         for batch in text_blocks(batches):
-            word, pair, _ = cells(batch.column("text"))
-            total[:WORDS] += np.bincount(word, minlength=WORDS)
-            total[WORDS:] += np.bincount(pair, minlength=PAIRS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["cell", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in word_pairs(batch.column("text"), False)[1:4]], names=["before", "word", "n"])
 
-    found = texts.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(WORDS + PAIRS)
-    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return counts
+    return texts.select("text").mapInArrow(count, "before long, word long, n long")
 
 
-class BigramModel:
-    """Word probabilities given the word before, backed by plain ones and these by the shared vocabulary's."""
+def pair_gains(documents: DataFrame, target: DataFrame) -> DataFrame:
+    """pair and gain: the background model's loss in bits less the target model's, for every word pair of the documents.
 
-    def __init__(self, counts: np.ndarray, vocabulary: np.ndarray):
-        words = counts[:WORDS]
-        self.word = ((words + PRIOR * vocabulary) / (words.sum() + PRIOR)).astype(np.float32)
-        self.seen, self.pair = words.astype(np.float32), counts[WORDS:].astype(np.float32)
+    A word's probability given the word before is backed by its plain one, and
+    this by the shared vocabulary's. A text's first word has the plain one.
+    """
+    counted = count_pairs(documents).select("before", "word", F.col("n").alias("whole"), F.lit(0).cast("long").alias("near"))
+    counted = counted.union(count_pairs(target).select("before", "word", F.lit(0).cast("long"), "n"))
+    pairs = cut_lineage(counted.groupBy("before", "word").agg(F.sum("whole").alias("whole"), F.sum("near").alias("near")))
+    words = cut_lineage(pairs.groupBy("word").agg(F.sum("whole").alias("word_whole"), F.sum("near").alias("word_near")))
+    total = words.agg(F.coalesce(F.sum("word_whole"), F.lit(0)).alias("whole"), F.coalesce(F.sum("word_near"), F.lit(0)).alias("near")).first()
+    vocabulary = (F.col("word_whole") + F.col("word_near")) / F.lit(float(max(1, total.whole + total.near)))
 
-    def losses(self, word: np.ndarray, pair: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Bits for each word."""
-        seen = np.zeros(len(word), np.float32)
-        seen[1:] = self.seen[word[:-1]]
-        seen[first[:-1][np.diff(first) > 0]] = 0
-        together = np.minimum(self.pair[pair], seen)  # a pair can't be commoner than its first word
-        return -np.log2((together + PRIOR * self.word[word]) / (seen + PRIOR))
+    def likelihood(model: str) -> Column:
+        plain = (F.col(f"word_{model}") + PRIOR * vocabulary) / (total[model] + PRIOR)
+        seen = F.coalesce(f"before_{model}", F.lit(0))
+        return (F.when(F.col("before") != 0, F.col(model)).otherwise(0) + PRIOR * plain) / (seen + PRIOR)
+
+    before = words.toDF("before", "before_whole", "before_near")
+    known = pairs.where("whole > 0").join(words, "word").join(before, "before", "left")
+    return known.select(F.xxhash64("before", "word").alias("pair"), F.log2(likelihood("near") / likelihood("whole")).alias("gain"))
 
 
 def with_language_scores(documents: DataFrame, target: DataFrame) -> DataFrame:
@@ -71,21 +78,25 @@ def with_language_scores(documents: DataFrame, target: DataFrame) -> DataFrame:
     All texts of both tables are counted. A text without words scores 0. Rows
     are kept as often as they occur.
     """
-    wanted, whole = count_cells(target), count_cells(documents)
-    vocabulary = wanted[:WORDS] + whole[:WORDS] + 1e-3
-    vocabulary /= vocabulary.sum()
-    models = documents.sparkSession.sparkContext.broadcast((BigramModel(wanted, vocabulary), BigramModel(whole, vocabulary)))
 
-    def score(batches):
-        near, general = models.value
+    def split(batches):
         for batch in text_blocks(batches):
-            word, pair, first = cells(batch.column("text"))
-            gain = np.r_[0, np.cumsum(general.losses(word, pair, first) - near.losses(word, pair, first), dtype=np.float64)]
-            n = np.diff(first)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array((gain[first[1:]] - gain[first[:-1]]) / np.maximum(n, 1))], names=["doc_id", "n_words", "score"])
-
-    columns = documents.select("doc_id", "text")
-    return columns.mapInArrow(score, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, n_words long, score double")
+            text, before, word, n, n_words = word_pairs(batch.column("text"), True)
+            # A text without words has a pair that counts 0 times, a different one each.
+            none = np.flatnonzero(n_words == 0)
+            text = np.r_[text, none]
+            row = batch.column("row").take(pa.array(text))
+            spread = mix(row.to_numpy()[len(n) :].view(np.uint64)).view(np.int64)
+            columns = [row, batch.column("doc_id").take(pa.array(text)), n_words[text], np.r_[n, np.zeros_like(none)], np.r_[before, spread], np.r_[word, spread]]
+            yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names=["row", "doc_id", "n_words", "n", "before", "word"])
+
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    found = rows.mapInArrow(split, f"row long, doc_id {kind}, n_words long, n long, before long, word long")
+    found = found.select("row", "doc_id", "n_words", "n", F.xxhash64("before", "word").alias("pair"))
+    gain = F.sum(F.col("n") * F.coalesce("gain", F.lit(0.0)))
+    scored = found.join(pair_gains(documents, target), "pair", "left").groupBy("row", "doc_id", "n_words").agg(gain.alias("gain"))
+    return scored.select("doc_id", "n_words", (F.col("gain") / F.greatest("n_words", F.lit(1))).alias("score"))
 
 
 def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -190,6 +190,30 @@ def test_language_scores_prefer_the_target(spark, texts):
     assert len(score) == len(texts) and max(score, key=score.get) == 15 and score[0] == score[1] == 0
 
 
+def test_language_scores_tell_all_words_apart(spark):
+    """A vocabulary of 200,000 words, each of which occurs in one or two texts."""
+    texts = [" ".join(f"w{(i * 997 + n * 500) % 200_000}" for i in range(n % 7, 600)) for n in range(400)] + ["", None]
+    near = texts[:40]
+
+    def model(texts):
+        words = [(t or "").split() for t in texts]
+        return Counter(w for t in words for w in t), Counter(p for t in words for p in zip(t, t[1:]))
+
+    models = [model(near), model(texts)]
+    total = [sum(m[0].values()) for m in models]
+
+    def likelihood(k, before, word):
+        single, pairs = models[k]
+        plain = (single[word] + 20 * (models[0][0][word] + models[1][0][word]) / sum(total)) / (total[k] + 20)
+        return (pairs[before, word] + 20 * plain) / (single[before] + 20)
+
+    got = {r.doc_id: (r.n_words, r.score) for r in language_scores.with_language_scores(documents(spark, texts), spark.createDataFrame([(t,) for t in near], "text string")).collect()}
+    for i, text in enumerate(texts):
+        words = (text or "").split()
+        gains = [np.log2(likelihood(0, a, b) / likelihood(1, a, b)) for a, b in zip([None, *words], words)]
+        assert got[i] == (len(words), pytest.approx(sum(gains) / max(1, len(words)), abs=1e-6))
+
+
 def test_mixture_reads_every_document_and_meets_the_limits(spark):
     rows = [(i, "w " * 10, "hot" if i < 600 else f"s{i % 4}") for i in range(1000)] + [(2000, None, None)]
     got = mixing.mixture(spark.createDataFrame(rows, "doc_id long, text string, source string"), most_repetitions=1.5, entropy_share=1.0).collect()
