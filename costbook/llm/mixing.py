@@ -93,7 +93,9 @@ def mixture(
     placed = marked.withColumn("_mix_inside", inside).join(starts, [SOURCE, BLOCK])
     place = (F.col("before") + F.col("_mix_inside")) / F.greatest("source_tokens", F.lit(1))
     # The reading of epoch k begins at k + place of its source, of `readings` in all.
-    times = F.greatest(F.lit(0), F.ceil(F.col("readings") - place)).cast("int")
+    # A text without words may stand at the very end, where no reading begins; only a budget leaves texts out.
+    fewest = F.lit(0) if budget_tokens is not None else F.when(F.col(TOKENS) == 0, 1).otherwise(0)
+    times = F.greatest(fewest, F.ceil(F.col("readings") - place)).cast("int")
     read = placed.withColumn("_mix_place", place).withColumn("mix_epoch", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1))))
     at = (F.col("mix_epoch") + F.col("_mix_place")) / F.col("readings")
     return read.select(*columns, "mix_epoch", F.col(TOKENS).alias("mix_tokens"), F.least(F.floor(at * mixture_blocks), F.lit(mixture_blocks - 1)).alias("mix_block"))

@@ -224,6 +224,13 @@ def test_mixture_reads_every_document_and_meets_the_limits(spark):
     assert tokens["hot"] == 6000 and all(abs(tokens[f"s{i}"] - 1500) <= 10 for i in range(4))
 
 
+def test_mixture_keeps_texts_without_words(spark):
+    """A source that consists mostly of empty texts, in any order."""
+    rows = [(i, "w w w" if i % 50 == 0 else None if i % 2 else "", "mostly empty") for i in range(200)]
+    got = mixing.mixture(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r.doc_id for r in got) == list(range(200))
+
+
 def test_shards_keep_their_limit(spark, texts):
     limit = 5000
     got = sharding.with_shards(documents(spark, texts * 3).selectExpr("doc_id", "text", "'x' AS shard"), limit).collect()
