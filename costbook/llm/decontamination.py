@@ -101,11 +101,11 @@ class BenchmarkIndex:
         same = self.keys[np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)] == key
         return at[same], length[same], key[same]
 
-    def items_of(self, key: np.ndarray, text: np.ndarray) -> list[tuple[int, str]]:
+    def items_of(self, key: np.ndarray, text: np.ndarray) -> set[tuple[int, str]]:
         """Each (text, item id) whose text holds one of the item's windows."""
         low, high = np.searchsorted(self.keys, key), np.searchsorted(self.keys, key, side="right")
         pairs = {(t, o) for t, a, b in {*zip(text.tolist(), low.tolist(), high.tolist())} for o in self.owners[a:b].tolist()}
-        return [(t, str(self.item_ids[o])) for t, o in pairs if self.item_ids[o] is not None]
+        return {(t, str(self.item_ids[o])) for t, o in pairs if self.item_ids[o] is not None}
 
 
 

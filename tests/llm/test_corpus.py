@@ -82,6 +82,13 @@ def test_benchmark_overlap(spark, texts):
     assert {r.doc_id: r.hit for r in blocks.select("doc_id", decontamination.words_hit().alias("hit")).collect()} == {d: x[1] for d, x in expected.items()}
 
 
+def test_items_in_several_benchmark_rows_are_listed_once(spark):
+    passage = sentence(3, 40)
+    benchmark = spark.createDataFrame([(1, passage), (1, passage[:150]), (2, passage)], "item_id long, text string")
+    one, many = (decontamination.mark_overlaps(documents(spark, [passage]), benchmark, n).first()[decontamination.ITEMS] for n in (1000, 10))
+    assert sorted(one) == sorted(many) == ["1", "2"]
+
+
 def test_token_counts_and_files_agree_with_the_tokenizer(spark, texts, tmp_path):
     from tokenizers import Tokenizer
 
