@@ -183,6 +183,14 @@ def test_quality_rules_judge_every_row(spark, texts):
     assert not any(rows[i].kept for i in range(5)) and rows[15].kept
 
 
+def test_copies_do_not_narrow_the_band_of_their_language(spark):
+    """Half of all rows are copies of one text, and one language has two texts only."""
+    rows = [(i, sentence(i, 80), "en") for i in range(40)] + [(100 + i, sentence(0, 80), "en") for i in range(60)]
+    rows += [(200, sentence(200, 80), "de"), (201, sentence(201, 90), "de")]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(judged) == len(rows) and all(r.kept for r in judged)
+
+
 def test_classifier_tells_noise_from_prose_on_held_out_rows(spark):
     rows = [(i, sentence(i, 60) if i % 2 else " ".join(f"{w}$$$" for w in sentence(i, 60).split())) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
