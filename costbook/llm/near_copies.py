@@ -74,6 +74,7 @@ def may_be_similar(left: str, right: str, coordinates: int, threshold: float) ->
 
     The bound lies 4.5 standard deviations below what such texts agree in, so
     it costs fewer than one in 10,000 of them, and none that are much closer.
+    Texts without marks may always be.
     """
     miss = (1 - threshold) * 15 / 16
     most = coordinates * miss + 4.5 * (coordinates * miss * (1 - miss)) ** 0.5
@@ -83,7 +84,7 @@ def may_be_similar(left: str, right: str, coordinates: int, threshold: float) ->
         for step in (1, 2):
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
         unlike += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-    return unlike <= most
+    return F.coalesce(unlike <= most, F.lit(True))
 
 
 def links(signatures: DataFrame, texts: DataFrame, shingler: Shingler, threshold: float, coordinates: int) -> DataFrame:

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import SparkSession, functions as F
 
 from costbook.llm import decontamination, language_scores, line_duplicates, mixing, near_duplicates, quality_classifier, quality_rules, sharding, token_counts, token_files
-from costbook.llm.near_copies import groups, links
+from costbook.llm.near_copies import groups, links, may_be_similar
 from costbook.llm.pretokens import tokenizer_file
 
 WORDS = [f"{a}{b}" for a in ("ba", "ce", "di", "fo", "gu", "ö") for b in ("l", "m", "n", "rs", "t", "v", "x", "z")]
@@ -165,6 +165,15 @@ def test_repeated_lines(spark, texts):
     assert got == {i: ((t or "").count("\n") + 1, repeated.get(i, [])) for i, t in enumerate(texts)}
 
 
+def test_short_similar_lines_are_never_ruled_out_by_their_signatures(spark):
+    """Lines of 16 characters that share 8 of 10 runs."""
+    pick = random.Random(4)
+    lines = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=17)) for _ in range(1000)]
+    left, right = (line_duplicates.bands_and_marks(pa.array(x))[1].to_pylist() for x in ([t[:-1] for t in lines], [t[1:] for t in lines]))
+    pairs = spark.createDataFrame(list(zip(left, right)), "a array<long>, b array<long>")
+    assert pairs.where(may_be_similar("a", "b", line_duplicates.BINS, line_duplicates.SIMILARITY)).count() == 1000
+
+
 def test_quality_counts(texts):
     counts = np.array(quality_rules.text_counts(pa.array(texts), np.zeros(40**4, np.float32))[:5]).T
     for text, got in zip(texts, counts):
