@@ -32,7 +32,7 @@ SLICES_SHARE = 4 << 20
 CROWDED = 50_000
 
 SLICE_ROW = "bucket int, keys array<long>, docs array<long>, starts array<long>, sizes array<long>, bytes binary"
-SPAN_ROW = "key long, starts array<long>, ends array<long>"
+REPLY_ROW = "part int, keys array<long>, first array<long>, second array<long>"
 
 
 def _sums(data: np.ndarray) -> np.ndarray:
@@ -80,8 +80,33 @@ def _bucket(marks: np.ndarray, buckets: int) -> np.ndarray:
     return ((marks >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
 
 
-def _shared_marks(texts: DataFrame, buckets: int, crowded: int) -> DataFrame:
-    """Per text key its marks that other texts have too, and those of them that very many have."""
+def _full(marks: np.ndarray, buckets: int) -> np.ndarray:
+    """A mark as it is compared: its bucket and its lower half."""
+    return (_bucket(marks, buckets).astype(np.int64) << 32) | _short(marks).view(np.uint32)
+
+
+def _reply(key: np.ndarray, first: np.ndarray, second: np.ndarray, parts: int) -> pa.Table:
+    """Pairs of values for texts, in one row per part of the texts."""
+    part = (key.astype(np.int64).view(np.uint64) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    borders = _borders(part[order])
+    return pa.Table.from_arrays([pa.array(part[order][borders[:-1]]), *(_lists(borders, x[order]) for x in (key, first, second))], names=["part", "keys", "first", "second"])
+
+
+def _by_text(replies: DataFrame) -> DataFrame:
+    """One row per text with all pairs of values it got."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        key, first, second = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("keys", "first", "second"))
+        order = np.argsort(key, kind="stable")
+        borders = _borders(key[order])
+        return pa.Table.from_arrays([pa.array(key[order][borders[:-1]]), *(_lists(borders, x[order]) for x in (first, second))], names=["key", "first", "second"])
+
+    return replies.groupBy("part").applyInArrow(gather, "key long, first array<long>, second array<long>")
+
+
+def _shared_marks(texts: DataFrame, buckets: int, parts: int, crowded: int) -> DataFrame:
+    """Per text key its `marks` that other texts have too, and for each whether more than `crowded` texts have it."""
 
     def send(batches):
         for batch in text_blocks(batches):
@@ -103,18 +128,11 @@ def _shared_marks(texts: DataFrame, buckets: int, crowded: int) -> DataFrame:
         mark, key = mark[once], key[once]
         texts_of_mark = np.repeat(np.diff(_borders(mark)), np.diff(_borders(mark)))
         shared = np.flatnonzero(texts_of_mark > 1)
-        shared = shared[np.argsort(key[shared], kind="stable")]
-        borders = _borders(key[shared])
-        many = texts_of_mark[shared] > crowded
-        many_borders = np.r_[0, np.cumsum(many)][borders]
-        # These decide where slices go, so they are named in full: bucket and mark.
-        crowded_marks = (np.int64(table.column("bucket")[0].as_py()) << 32) | mark[shared][many].view(np.uint32)
-        marks = [_lists(borders, mark[shared], pa.int32()), _lists(many_borders, crowded_marks)]
-        return pa.Table.from_arrays([pa.array(key[shared][borders[:-1]]), *marks], names=["key", "marks", "crowded"])
+        full = (np.int64(table.column("bucket")[0].as_py()) << 32) | mark[shared].view(np.uint32)
+        return _reply(key[shared], full, (texts_of_mark[shared] > crowded).astype(np.int64), parts)
 
     sent = texts.mapInArrow(send, "bucket int, marks array<int>, keys array<long>")
-    replies = sent.groupBy("bucket").applyInArrow(compare, "key long, marks array<int>, crowded array<long>")
-    return replies.groupBy("key").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("marks", "crowded")))
+    return _by_text(sent.groupBy("bucket").applyInArrow(compare, REPLY_ROW)).withColumnsRenamed({"first": "marks", "second": "crowded"})
 
 
 def _has_earlier_equal(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -135,10 +153,10 @@ def _slices(batches: Iterator[pa.RecordBatch], buckets: int, mark_buckets: int)
     for batch in text_blocks(batches):
         data, offsets = text_bytes(batch.column("text"))
         start, count, text, mark = marked_runs(data, offsets)
-        shared, crowded = (np.unique(batch.column(c).flatten().to_numpy()) for c in ("marks", "crowded"))
-        found = np.isin(_short(mark), shared)
+        shared, crowded = (batch.column(c).flatten().to_numpy() for c in ("marks", "crowded"))
+        found = np.isin(_full(mark, mark_buckets), shared)
         start, count, text, mark = start[found], count[found], text[found], mark[found]
-        alone = np.isin((_bucket(mark, mark_buckets).astype(np.int64) << 32) | _short(mark).view(np.uint32), crowded)
+        alone = np.isin(_full(mark, mark_buckets), shared[crowded == 1])
         times = np.where(alone, count, 1)
         nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         start, text, mark, alone = np.repeat(start, times) + nth, np.repeat(text, times), np.repeat(mark, times), np.repeat(alone, times)
@@ -196,7 +214,7 @@ def passage_buckets(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tu
     return fits, bucket[fits]
 
 
-def _repeats(table: pa.Table) -> pa.Table:
+def _repeats(table: pa.Table, parts: int) -> pa.Table:
     """The parts of a bucket's slices that an earlier document has, by text key."""
     known = table.filter(table.column("bytes").is_null())
     key, start, size = (known.column(c).combine_chunks().flatten().to_numpy() for c in ("keys", "starts", "sizes"))
@@ -221,14 +239,11 @@ def _repeats(table: pa.Table) -> pa.Table:
             last = np.r_[first[1:], len(at)] - 1
             begin = at[first] - place[row[first]] + start[row[first]]
             found.append((key[row[first]], begin, begin + at[last] - at[first] + PASSAGE))
-    key, begin, end = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(key, kind="stable")
-    borders = _borders(key[order])
-    return pa.Table.from_arrays([pa.array(key[order][borders[:-1]], pa.int64()), _lists(borders, begin[order]), _lists(borders, end[order])], names=["key", "starts", "ends"])
+    return _reply(*(np.concatenate(x) for x in zip(*found)), parts)
 
 
 def repeated_spans(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """Per distinct text (`key`) its least doc_id `doc` and the `starts` and `ends` of passages that earlier documents hold.
+    """Per distinct text (`key`) the `starts` and `ends` of passages that documents before its first one hold.
 
     `documents` has the columns doc (long), key (a hash of the text) and text.
     Spans may overlap; a text that repeats nothing has no row.
@@ -236,11 +251,11 @@ def repeated_spans(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     least = documents.groupBy("key").agg(F.min("doc").alias("doc"))
     mark_buckets, buckets = size // MARKS_SHARE + 1, size // SLICES_SHARE + 1
-    shared = _shared_marks(documents.select("key", "text"), mark_buckets, crowded).join(least, "key")
-    around = documents.join(shared, ["key", "doc"]).select("key", "doc", "text", "marks", "crowded")
+    shared = cut_lineage(_shared_marks(documents.select("key", "text"), mark_buckets, buckets, crowded))
+    around = documents.join(shared.join(least, "key"), ["key", "doc"]).select("key", "doc", "text", "marks", "crowded")
     slices = around.mapInArrow(lambda batches: _slices(batches, buckets, mark_buckets), SLICE_ROW)
-    found = slices.groupBy("bucket").applyInArrow(_repeats, SPAN_ROW)
-    return found.groupBy("key").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends"))).join(least, "key")
+    found = _by_text(slices.groupBy("bucket").applyInArrow(lambda table: _repeats(table, buckets), REPLY_ROW))
+    return found.withColumnsRenamed({"first": "starts", "second": "ends"})
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -288,7 +303,7 @@ def without_repeats(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
     texts = documents.select("doc_id", F.expr("try_cast(doc_id AS long)").alias("doc"), F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
     spans = cut_lineage(repeated_spans(texts.where("doc IS NOT NULL").select("doc", "key", "text"), crowded))
     earliest = texts.where("doc IS NOT NULL").groupBy("key").agg(F.min("doc").alias("earliest"))
-    known = earliest.join(spans.drop("doc"), "key", "left")
+    known = earliest.join(spans, "key", "left")
     rows = texts.join(known, "key", "left").select("doc_id", "text", "starts", "ends", F.coalesce(F.col("doc") > F.col("earliest"), F.lit(False)).alias("copied"))
     rows = rows.withColumns({c: F.when(F.expr("try_cast(doc_id AS long)").isNotNull(), F.col(c)) for c in ("starts", "ends")})
     kind = documents.schema["doc_id"].dataType.simpleString()
