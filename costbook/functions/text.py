@@ -40,6 +40,12 @@ def plain_number(value: str | Column) -> Column:
     return F.regexp_replace(trimmed, r"\.$", "")
 
 
+def number_text(value: str | Column) -> Column:
+    """A number as users see it: at most 2 decimals, thousands set apart ('1,234.5'), '-' for NULL."""
+    rounded = F.round(_c(value).cast("decimal(36,12)"), 2)
+    return F.coalesce(F.regexp_replace(F.format_number(rounded, 2), r"\.?0+$", ""), F.lit("-"))
+
+
 def rate_label(hourly: str | Column = "hourly_rate", daily: str | Column = "daily_rate") -> Column:
     """'$r/hr' for a set, non-zero hourly rate, else '$r/day' for a set, non-zero daily rate, else ''."""
     h, d = _c(hourly), _c(daily)

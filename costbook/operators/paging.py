@@ -93,33 +93,40 @@ def with_running_totals(
     order_col: str,
     group_cols: tuple[str, ...] | list[str] = (),
     num_partitions: int | None = None,
+    largest: bool = False,
 ) -> DataFrame:
     """Adds running sums {out: value column} by `order_col` within `group_cols` (current row included).
 
+    With `largest`, it adds the largest value so far instead of the sum.
+
     Same shape as `with_positions`: range partitions split a long group, a
     small per-(partition, group) table carries the totals of earlier
     partitions, and the in-partition running sum is a window keyed by
     (partition, group), so no task holds a whole long group.
     """
     spark = df.sparkSession
+    fold = F.max if largest else F.sum
     groups = list(group_cols)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*groups, order_col]
     ranged = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
     tagged = cut_lineage(ranged.withColumn("_part", F.spark_partition_id()))
-    stats = tagged.groupBy("_part", *groups).agg(*[F.sum(v).alias(f"_sum_{o}") for o, v in totals.items()])
+    stats = tagged.groupBy("_part", *groups).agg(*[fold(v).alias(f"_sum_{o}") for o, v in totals.items()])
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     renamed = {c: f"_g{i}" for i, c in enumerate(["_part", *groups])}
     offsets = stats.select(
         *[F.col(c).alias(alias) for c, alias in renamed.items()],
-        *[F.coalesce(F.sum(f"_sum_{o}").over(before), F.lit(0)).alias(f"_before_{o}") for o in totals],
+        *[fold(f"_sum_{o}").over(before).alias(f"_before_{o}") for o in totals],
     )
     if not groups:
         offsets = F.broadcast(offsets)
     local = Window.partitionBy("_part", *groups).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_local = tagged.select("*", *[F.sum(v).over(local).alias(f"_local_{o}") for o, v in totals.items()])
+    with_local = tagged.select("*", *[fold(v).over(local).alias(f"_local_{o}") for o, v in totals.items()])
     on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(alias)) for c, alias in renamed.items()])
     joined = with_local.join(offsets, on, "inner")
-    return joined.select(
-        *[F.col(c) for c in df.columns], *[(F.col(f"_local_{o}") + F.col(f"_before_{o}")).alias(o) for o in totals]
-    )
+
+    def through(out: str) -> Column:
+        here, earlier = F.col(f"_local_{out}"), F.col(f"_before_{out}")
+        return F.greatest(here, earlier) if largest else here + F.coalesce(earlier, F.lit(0))
+
+    return joined.select(*[F.col(c) for c in df.columns], *[through(o).alias(o) for o in totals])

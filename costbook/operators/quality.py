@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costbook.functions.clock import seconds_of_day
@@ -42,8 +42,8 @@ VALUE_RULES = {
 }
 
 
-def broken_rules(df: DataFrame, table: str, keep: tuple[str, ...] = ("id",)) -> DataFrame:
-    """`keep` columns + rule, for each NOT NULL and value rule a row of `table` breaks.
+def rules_broken(table: str) -> Column:
+    """The NOT NULL and value rules that a row of `table` breaks, as an array.
 
     Only the table's declared columns are checked; duplicate ids are found separately.
     """
@@ -53,7 +53,12 @@ def broken_rules(df: DataFrame, table: str, keep: tuple[str, ...] = ("id",)) ->
         if c not in OPTIONAL_COLUMNS
     ]
     checks += [F.when(F.coalesce(cond(), F.lit(False)), F.lit(rule)) for rule, cond in VALUE_RULES.get(table, [])]
-    return df.select(*keep, F.explode(F.array_compact(F.array(*checks))).alias("rule"))
+    return F.array_compact(F.array(*checks))
+
+
+def broken_rules(df: DataFrame, table: str, keep: tuple[str, ...] = ("id",)) -> DataFrame:
+    """`keep` columns + rule, one row for each rule that a row of `table` breaks."""
+    return df.select(*keep, F.explode(rules_broken(table)).alias("rule"))
 
 
 def audit_constraints(tables: Tables) -> DataFrame:

@@ -262,7 +262,8 @@ def in_range_start(start_date: DateLike, end_date: DateLike):
     return cond
 
 
-def _mean_rounded(column: str, scale: int = 4):
+def mean_rounded(column: str, scale: int = 4):
+    """The mean of a group's values, rounded half away from zero to 2 decimals; NULL without values."""
     total = F.sum(F.col(column))
     n = F.count(F.col(column))
     return F.when(n > 0, round_ratio(to_units(total, scale), n * F.lit(10**scale)))
@@ -274,9 +275,9 @@ def avg_material_cost(purchases: DataFrame, start_date: DateLike = DEFAULT_START
     return (
         kept.groupBy("material_description")
         .agg(
-            _mean_rounded("unit_cost").alias("avg_unit_cost"),
-            _mean_rounded("quantity").alias("avg_quantity"),
-            _mean_rounded("delivery_cost").alias("avg_delivery_cost"),
+            mean_rounded("unit_cost").alias("avg_unit_cost"),
+            mean_rounded("quantity").alias("avg_quantity"),
+            mean_rounded("delivery_cost").alias("avg_delivery_cost"),
         )
         .orderBy("material_description")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costbook.operators import backtest
 from costbook.operators import estimates as E
 from costbook.operators import materials as M
 from costbook.operators import tasks as TK
@@ -85,6 +86,11 @@ def estimate_project_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def material_estimate_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated against actual material cost of every past project, at mean costs known before it began."""
+    return backtest.material_estimate_backtest(read_table(spark, tables_dir, "material_purchases"))
+
+
 def task_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted task hours from name, category, project and season; held-out tasks marked 'test'."""
     from costbook.operators import forecasts

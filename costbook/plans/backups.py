@@ -19,6 +19,7 @@ from costbook.operators import snapshots as S
 from costbook.schema import DUMP_NAMES, STORED_TABLES, Tables, read_table, table_path
 from costbook.session import materialize, new_output_dir
 from costbook.sources import dumps as D
+from costbook.sources.baseline import read_baseline
 from costbook.sources.export import write_parquet
 
 
@@ -43,6 +44,12 @@ def load_cost_tables(spark: SparkSession, tables_dir: str, out_dir=None) -> Data
     return checked
 
 
+def load_text_baseline(spark: SparkSession, baseline_dir: str, form: str = "csv", out_dir=None) -> DataFrame:
+    """Loads a baseline of text files (`csv` or `json`) and writes the seven typed tables; returns the purchases."""
+    out = new_output_dir(spark, "load_text_baseline", out_dir)
+    return write_tables(read_baseline(spark, baseline_dir, form), f"{out}/tables").material_purchases
+
+
 def export_snapshot(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame:
     """Writes every row of the seven tables, parents first, to one snapshot folder; counts what was written."""
     out = new_output_dir(spark, "export_snapshot", out_dir)

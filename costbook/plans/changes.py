@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costbook.operators import changes as C
+from costbook.operators import rates
 from costbook.operators import validation as V
 from costbook.plans.backups import write_tables
 from costbook.plans.requests import id_sets
@@ -112,3 +113,9 @@ def guarded_deletes(spark: SparkSession, tables_dir: str, as_of: str = C.DEFAULT
     tables, parsed = _inputs(spark, tables_dir)
     outcomes, new_tables = C.guarded_deletes(tables, parsed, as_of)
     return _write(out, outcomes, new_tables)
+
+
+def laborer_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each laborer's pay rates over time, from the stored ones through every accepted change."""
+    tables, parsed = _inputs(spark, tables_dir)
+    return rates.laborer_rate_history(tables, parsed, read_table(spark, tables_dir, "change_requests").select("seq", "received_at"))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from costbook.operators import cleaning
 from costbook.operators import quality as Q
-from costbook.schema import Tables, read_table
+from costbook.plans.backups import write_tables
+from costbook.schema import STORED_TABLES, Tables, read_table, table_path
 from costbook.session import materialize, new_output_dir
 
 
@@ -45,3 +48,19 @@ def overlapping_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unit_cost_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases priced above three times their material's median unit cost."""
     return Q.unit_cost_outliers(read_table(spark, tables_dir, "material_purchases"))
+
+
+def clean_cost_tables(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame:
+    """Writes the rows that keep every rule and link under `tables`, and the others with their reasons under `quarantine`.
+
+    Returns table_name, id and reasons of the quarantined rows.
+    """
+    out = new_output_dir(spark, "clean_cost_tables", out_dir)
+    judged = cleaning.with_reasons(Tables.read(spark, tables_dir))
+    write_tables(cleaning.clean_tables(judged), f"{out}/tables")
+    aside = {name: materialize(rows, table_path(f"{out}/quarantine", name)) for name, rows in cleaning.quarantined(judged).items()}
+    listed = [aside[name].select(F.lit(name).alias("table_name"), "id", "reasons") for name in STORED_TABLES]
+    result = listed[0]
+    for rows in listed[1:]:
+        result = result.unionByName(rows)
+    return result

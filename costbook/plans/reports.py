@@ -11,10 +11,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costbook.operators import project_reports as P
 from costbook.operators import reports as R
 from costbook.plans._publish import publish_report
 from costbook.schema import Tables, read_table
-from costbook.session import new_output_dir
+from costbook.session import materialize, new_output_dir
 from costbook.sources.export import write_csv_report
 
 START, END = R.DEFAULT_START, R.DEFAULT_END
@@ -206,3 +207,18 @@ def report_bundle_export(spark: SparkSession, tables_dir: str, start_date=START,
 def _write(df: DataFrame, path: str) -> str:
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def reports_by_project(
+    spark: SparkSession, tables_dir: str, start_date=START, end_date=END, sort_by: dict[str, str] | None = None, out_dir=None
+) -> DataFrame:
+    """The six reports of every project, each written as CSV with all its columns; returns their ranked values.
+
+    `sort_by` names another sort column for a report, e.g. {"payroll": "laborer_name"}.
+    """
+    out = new_output_dir(spark, "reports_by_project", out_dir)
+    reports = P.reports_of_projects(Tables.read(spark, tables_dir), start_date, end_date)
+    written = {name: materialize(report, f"{out}/{name}.parquet") for name, report in reports.items()}
+    for name, report in written.items():
+        write_csv_report(report.orderBy("project_id", *P.sort_columns(report, name, sort_by)), f"{out}/{name}.csv", one_file=False)
+    return materialize(P.ranked_reports(written, sort_by), f"{out}/ranked.parquet")

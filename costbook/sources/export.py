@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_csv_report(df: DataFrame, path: str) -> None:
-    """Writes a report as one CSV file with a header row, keeping the report's order.
+def write_csv_report(df: DataFrame, path: str, one_file: bool = True) -> None:
+    """Writes a report as CSV with a header row, keeping the report's order.
+
+    With `one_file` off, the sorted ranges become numbered files that each have
+    the header, and no task writes more than its range.
 
     NULL is an empty field; text holding a comma, quote or newline is quoted
     with its double quotes doubled. The sort runs distributed (range
@@ -14,7 +17,7 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     which preserves the partitions' order.
     """
     (
-        df.coalesce(1)
+        (df.coalesce(1) if one_file else df)
         .write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
