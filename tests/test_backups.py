@@ -96,6 +96,61 @@ def test_reader_handles_quotes_and_newlines(spark):
     assert files.first().complete
 
 
+# More made-up lines: quotes in comments, statements that share a line, broken ones and text that is none.
+DUMP_B = [
+    "BEGIN TRANSACTION; -- it's the second dump",
+    "-- don't stop here",
+    "INSERT INTO vendors (id, name, archived_at) VALUES (1, 'a;', NULL); INSERT INTO vendors (id, name, archived_at) VALUES (2, 'b', NULL); -- isn't",
+    "INSERT INTO vendors;",
+    "INSERT INTO vendors (id, name, archived_at) VALUES ('x', '-- INSERT INTO',",
+    "",
+    "  NULL);INSERT INTO vendors (id, name) VALUES (3, 'c', NULL);",
+    "that's no statement",
+    "INSERT INTO nothing (id) VALUES (4);",
+    "INSERT INTO vendors (id, name) VALUES (5 6, 'e');",
+    "INSERT INTO vendors(name,id) VALUES ('it''s',7) ;",
+    "COMMIT;",
+]
+
+
+def test_reader_follows_quotes_comments_and_broken_statements(spark):
+    for partitions in ("1", "8"):
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        statements, files, problems = D.read_statements(_lines_frame(spark, DUMP_B).unionByName(_lines_frame(spark, DUMP_A, "other.sql")))
+        rows = sorted((r.line_no, r.id or 0, r.vals and r.vals["name"], r.well_formed) for r in statements.where("file_name = 'dump.sql'").collect())
+        assert rows == [
+            (3, 1, "a;", True),
+            (3, 2, "b", True),
+            (4, 0, None, False),
+            (5, 0, "-- INSERT INTO", True),
+            (7, 0, None, False),
+            (9, 0, None, False),
+            (10, 0, None, False),
+            (11, 7, "it's", True),
+        ]
+        assert statements.where("file_name = 'other.sql' AND well_formed").count() == 4
+        found = sorted((r.line_no, r.problem) for r in problems.collect())
+        assert found == [(4, "malformed statement"), (7, "malformed statement"), (8, "not a statement"), (9, "malformed statement"), (10, "malformed statement")]
+        assert {r.file_name: r.complete for r in files.collect()} == {"dump.sql": True, "other.sql": True}
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_value_over_many_ranges_of_lines(spark):
+    long = ["INSERT INTO vendors (id, name, archived_at) VALUES (1, 'x", *[f"line {i}; INSERT INTO vendors" for i in range(200)], "', NULL);", "COMMIT;"]
+    statements, _, problems = D.read_statements(_lines_frame(spark, long))
+    (row,) = statements.collect()
+    assert row.vals["name"].count("\n") == 201 and row.well_formed and problems.isEmpty()
+
+
+def test_a_broken_dump_affects_only_itself(spark, odd_dir):
+    sound = ["BEGIN TRANSACTION;", _project(10**12 + 50), "COMMIT;"]
+    dumps = _lines_frame(spark, ["INSERT INTO vendors;", "COMMIT;"], "a.sql").unionByName(_lines_frame(spark, sound, "b.sql"))
+    dumps = dumps.unionByName(_lines_frame(spark, ["INSERT INTO projects (id, name) VALUES ('one', 'P');", "COMMIT;"], "c.sql"))
+    outcomes, _, _ = S.restore_dumps(Tables.read(spark, odd_dir), dumps)
+    assert {r.file_name: r.outcome for r in outcomes.collect()} == {"a.sql": "invalid", "b.sql": "restored", "c.sql": "invalid"}
+
+
 def test_reader_reports_incomplete_and_stray(spark):
     lines = DUMP_A[:-1] + ["garbage line"]
     statements, files, problems = D.read_statements(_lines_frame(spark, lines))
