@@ -104,6 +104,32 @@ def estimate_project_total(
     )
 
 
+def budget_variance(budgets: DataFrame, estimates: DataFrame, summary: DataFrame) -> DataFrame:
+    """Estimated against actual cost of every existing project with a budget.
+
+    `budgets` ties projects to scenarios, `estimates` is `estimate_project_total`
+    and `summary` `project_summary`. Above 0, a project is over its budget. A
+    scenario without plan lines has no estimate, and its projects no variance.
+    """
+    planned = estimates.select(
+        "scenario_id", (F.col("material_cost") + F.col("delivery_cost")).alias("estimated_material"), F.col("labor_cost").alias("estimated_labor"), "unpriced_lines"
+    )
+    actual = summary.select("project_id", F.col("material_total").alias("actual_material"), F.col("labor_total").alias("actual_labor"))
+    estimated = F.col("estimated_material") + F.col("estimated_labor")
+    variance = F.col("actual_material") + F.col("actual_labor") - estimated
+    return budgets.join(actual, "project_id").join(planned, "scenario_id", "left").select(
+        "project_id",
+        "scenario_id",
+        "estimated_material",
+        "actual_material",
+        "estimated_labor",
+        "actual_labor",
+        variance.alias("variance"),
+        F.when(estimated != 0, variance / estimated).alias("variance_ratio"),
+        "unpriced_lines",
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _ROUND_MEAN = (

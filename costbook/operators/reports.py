@@ -321,6 +321,27 @@ def project_summary(tables) -> DataFrame:
     )
 
 
+def cost_by_task(tables) -> DataFrame:
+    """Material and labor cost per project and task that purchases and clock entries name.
+
+    Counts the rows that `project_summary` counts, so a project's rows add up to
+    its totals there. The task may be missing, archived or another project's.
+    """
+    zero = F.lit(0).cast("long")
+    bought = active(tables.material_purchases).groupBy("project_id", "task_id").agg(F.count(F.lit(1)).alias("purchases"), F.sum(landed_cost()).alias("material"))
+    labor = labor_by(session_entries(tables.work_session_entries, active(tables.work_sessions)), tables.laborers, ["project_id", "task_id"])
+    rows = bought.withColumns({"entries": zero, "pay_units": F.lit(None).cast("decimal(38,4)")}).unionByName(
+        labor.select("project_id", "task_id", "entries", "pay_units").withColumns({"purchases": zero, "material": F.lit(None).cast("decimal(38,8)")})
+    )
+    totals = rows.groupBy("project_id", "task_id").agg(*[F.sum(c).alias(c) for c in ("purchases", "entries", "material", "pay_units")])
+    names = tables.tasks.select(F.col("id").alias("task_id"), F.col("name").alias("task_name"))
+    material = F.coalesce(F.col("material").cast("double"), F.lit(0.0))
+    pay = F.coalesce(F.col("pay_units").cast("double") / 3600.0, F.lit(0.0))
+    return totals.join(names, "task_id", "left").select(
+        "project_id", "task_id", "task_name", "purchases", "entries", material.alias("material_cost"), pay.alias("labor_cost"), (material + pay).alias("total_cost")
+    )
+
+
 GUIDANCE = (
     # The set-up steps in order and the guidance shown for the first missing one.
     ("has_tasks", "Start by adding tasks to outline the work."),

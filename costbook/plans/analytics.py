@@ -8,7 +8,7 @@ from costbook.operators import backtest
 from costbook.operators import estimates as E
 from costbook.operators import materials as M
 from costbook.operators import tasks as TK
-from costbook.operators.reports import DEFAULT_END, DEFAULT_START
+from costbook.operators.reports import DEFAULT_END, DEFAULT_START, project_summary
 from costbook.schema import Tables, read_table
 
 
@@ -86,6 +86,12 @@ def estimate_project_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def project_budget_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated against actual cost of every project with a budget."""
+    budgets = read_table(spark, tables_dir, "project_budgets")
+    return E.budget_variance(budgets, estimate_project_total(spark, tables_dir), project_summary(Tables.read(spark, tables_dir)))
+
+
 def material_estimate_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated against actual material cost of every past project, at mean costs known before it began."""
     return backtest.material_estimate_backtest(read_table(spark, tables_dir, "material_purchases"))

@@ -80,7 +80,7 @@ def update_rows(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame
     tables, parsed = _inputs(spark, tables_dir)
     outcomes, new_tables = C.update_rows(tables, parsed)
     outcomes = materialize(outcomes, f"{out}/checked.parquet")
-    return _write(out, outcomes, new_tables, outcomes.where(F.col("outcome") == "rejected"))
+    return _write(out, outcomes.drop("error"), new_tables, outcomes.where(F.col("outcome") == "rejected"))
 
 
 def update_sessions(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame:

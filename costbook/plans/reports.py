@@ -135,6 +135,11 @@ def project_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.project_summary(Tables.read(spark, tables_dir))
 
 
+def cost_by_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All material and labor cost by the project and task it was spent on."""
+    return R.cost_by_task(Tables.read(spark, tables_dir))
+
+
 def project_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set-up flags and the guidance line per project."""
     return R.project_progress(R.project_summary(Tables.read(spark, tables_dir)))

@@ -106,6 +106,7 @@ ESTIMATE_PLANS = _struct(
     ("quantity", MONEY),
     ("hourly_rate", MONEY),
 )
+PROJECT_BUDGETS = _struct(("project_id", T.LongType()), ("scenario_id", T.LongType()))
 TASK_CATALOG = _struct(
     ("name", T.StringType()),
     ("category", T.StringType()),
@@ -135,6 +136,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "backup_dumps": BACKUP_DUMPS,
     "legacy_sessions": LEGACY_SESSIONS,
     "estimate_plans": ESTIMATE_PLANS,
+    "project_budgets": PROJECT_BUDGETS,
     "task_catalog": TASK_CATALOG,
 }
 

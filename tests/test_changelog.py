@@ -126,7 +126,7 @@ def test_log_of_every_kind_of_change(spark, tmp_path):
         ("not_found", None, None),
         ("rejected", None, "Missing required fields: name."),
     ]
-    tables = Tables.read(spark, f"{out}/tables")
+    tables = CL.resulting_tables(spark, folder, out)
     row = {n: {r.id: tuple(r)[1:] for r in tables.get(n).where(f"id > {top[n]}").collect()} for n in STORED_TABLES}
     day = dt.date(2024, 1, 2)
     assert row["projects"] == {project: ("Roof", "new", day, dt.date(2024, 2, 3), None)}
