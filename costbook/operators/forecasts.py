@@ -2,8 +2,8 @@
 
 Both are distributed Spark jobs: the duration model is an MLlib pipeline
 (string indexing, one-hot encoding, linear regression on log hours) trained
-on a deterministic split of the tasks; the spend forecast is a trailing
-average over the monthly cost table, computed with grouped aggregates.
+on a deterministic split of the tasks; the spend forecast comes from the
+monthly cost table, through grouped aggregates.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from costbook.functions.clock import hours_from_micros, task_micros
 from costbook.operators.common import active
 from costbook.operators.reports import monthly_cost_by_project
 from costbook.operators.tasks import match_catalog
+from costbook.session import cut_lineage
 
 TEST_SHARE = 5  # one task in five (by id hash) is held out for evaluation
 
@@ -84,35 +85,47 @@ def task_duration_model(tasks: DataFrame, catalog: DataFrame, projects: DataFram
     )
 
 
-def project_cost_forecast(
-    tables, as_of: str = "2026-07-01", history_months: int = 6, horizon_months: int = 3
-) -> DataFrame:
-    """Monthly material and labor spend forecast per active project for the months after `as_of`.
+def project_cost_forecast(tables, as_of: str = "2026-07-01", horizon_months: int = 3) -> DataFrame:
+    """Monthly material and labor spend forecast per active project for the months from `as_of` on.
 
-    The forecast for each coming month is the project's average monthly cost
-    over the `history_months` full months before `as_of` (months without
-    spend count as 0). Returns project_id, month, material_forecast,
-    labor_forecast, history_months.
+    Projects spend at their own pace and stop at some age, counted from their
+    first month with costs. A forecast is therefore the project's mean monthly
+    cost so far, times the share of all projects that still had costs at the age
+    it will have. Records may end before `as_of`, material and labor at
+    different times: the months to come then follow the last recorded one, so
+    that months nobody has entered yet aren't taken for months without spend.
+    Returns project_id, month, material_forecast, labor_forecast and
+    history_months, the longer of the two histories.
     """
     start = dt.date.fromisoformat(as_of).replace(day=1)
-    first = _add_months(start, -history_months)
-    monthly = monthly_cost_by_project(tables).where((F.col("month") >= F.lit(first)) & (F.col("month") < F.lit(start)))
-    trailing = monthly.groupBy("project_id").agg(
-        (F.sum("material_cost") / history_months).alias("material_forecast"),
-        (F.sum("labor_cost") / history_months).alias("labor_forecast"),
-    )
-    live = active(tables.projects).select(F.col("id").alias("project_id")).distinct()
-    base = live.join(trailing, "project_id", "left")
-    months = F.explode(F.array(*[F.lit(_add_months(start, k)) for k in range(horizon_months)]))
-    return base.select(
+    monthly = cut_lineage(monthly_cost_by_project(tables).where(F.col("month") < F.lit(start)))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon_months))).alias("ahead")
+    out = active(tables.projects).select(F.col("id").alias("project_id")).distinct().select("project_id", ahead)
+    for kind in ("material", "labor"):
+        out = out.join(_spend_ahead(monthly.select("project_id", "month", F.col(f"{kind}_cost").alias("cost")), start, horizon_months, kind), ["project_id", "ahead"], "left")
+    return out.select(
         "project_id",
-        months.alias("month"),
+        F.add_months(F.lit(start), F.col("ahead") - 1).alias("month"),
         F.coalesce("material_forecast", F.lit(0.0)).alias("material_forecast"),
         F.coalesce("labor_forecast", F.lit(0.0)).alias("labor_forecast"),
-        F.lit(history_months).alias("history_months"),
+        F.coalesce(F.greatest("material_months", "labor_months"), F.lit(0)).alias("history_months"),
     )
 
 
-def _add_months(day: dt.date, months: int) -> dt.date:
-    index = day.year * 12 + day.month - 1 + months
-    return dt.date(index // 12, index % 12 + 1, 1)
+def _spend_ahead(monthly: DataFrame, start: dt.date, horizon_months: int, kind: str) -> DataFrame:
+    """project_id, ahead (1 for the first month to come), the forecast and the months it rests on."""
+    spent = monthly.where("cost != 0")
+    last = spent.agg(F.max("month")).first()[0] or start
+    pace = spent.groupBy("project_id").agg(F.min("month").alias("first"), F.sum("cost").alias("total"))
+    pace = pace.withColumn("months", F.round(F.months_between(F.lit(last), F.col("first"))).cast("int") + 1)
+    # One row per age: how many projects have reached it, and how many had costs then.
+    reached = pace.select(F.explode(F.sequence(F.lit(0), F.col("months") - 1)).alias("age")).groupBy("age").agg(F.count("*").alias("reached"))
+    age = F.round(F.months_between(F.col("month"), F.col("first"))).cast("int").alias("age")
+    spending = spent.join(pace, "project_id").select(age).groupBy("age").agg(F.count("*").alias("spending"))
+    share = reached.join(spending, "age").select("age", (F.col("spending") / F.col("reached")).alias("share"))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon_months))).alias("ahead")
+    coming = pace.select("project_id", "months", (F.col("total") / F.col("months")).alias("mean"), ahead)
+    coming = coming.withColumn("age", F.col("months") - 1 + F.col("ahead")).join(share, "age", "left")
+    return coming.select(
+        "project_id", "ahead", (F.col("mean") * F.coalesce("share", F.lit(0.0))).alias(f"{kind}_forecast"), F.col("months").alias(f"{kind}_months")
+    )

@@ -1,10 +1,12 @@
-"""Duration model: held-out accuracy beats a constant guess. Spend forecast: equals a direct average."""
+"""Duration model: held-out accuracy beats a constant guess. Spend forecast: so do its held-out months."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
 
+import pytest
+
 from costbook.plans import analytics as P
 from costbook.plans import reports as R
 
@@ -22,19 +24,30 @@ def test_duration_model_no_worse_than_constant_on_held_out(spark, sf001):
     assert model_err <= base_err * 1.005
 
 
-def test_forecast_is_trailing_average(spark, sf001):
-    got = P.project_cost_forecast(spark, sf001).collect()
-    monthly = R.monthly_cost_by_project(spark, sf001).collect()
+@pytest.mark.parametrize("as_of", ["2023-07-01", "2025-01-01"])
+def test_forecast_beats_a_constant_on_the_months_it_did_not_see(spark, sf001, as_of):
+    start = dt.date.fromisoformat(as_of)
+    months = {dt.date(start.year, start.month + k, 1) for k in range(3)}
+    got = P.project_cost_forecast(spark, sf001, as_of).collect()
     live = {r.id for r in spark.read.parquet(f"{sf001}/projects.parquet").where("archived_at is null").collect()}
-    window = [dt.date(2026, m, 1) for m in range(1, 7)]
-    sums = {}
-    for r in monthly:
-        if r.month in window:
-            m, l = sums.get(r.project_id, (0.0, 0.0))
-            sums[r.project_id] = (m + r.material_cost, l + r.labor_cost)
-    assert {r.project_id for r in got} == live
-    assert len(got) == 3 * len(live)
-    for r in got:
-        m, l = sums.get(r.project_id, (0.0, 0.0))
-        assert math.isclose(r.material_forecast, m / 6, rel_tol=1e-9, abs_tol=1e-6)
-        assert math.isclose(r.labor_forecast, l / 6, rel_tol=1e-9, abs_tol=1e-6)
+    assert {(r.project_id, r.month) for r in got} == {(p, m) for p in live for m in months}
+    monthly = {(r.project_id, r.month): r for r in R.monthly_cost_by_project(spark, sf001).collect()}
+    for kind in ("material", "labor"):
+        forecast = {(r.project_id, r.month): r[f"{kind}_forecast"] for r in got}
+        actual = {key: monthly[key][f"{kind}_cost"] if key in monthly else 0.0 for key in forecast}
+        # The best constant there is, which knows the held-out months.
+        constant = sum(actual.values()) / len(actual)
+        error = sum((forecast[k] - actual[k]) ** 2 for k in actual)
+        best_constant = sum((constant - actual[k]) ** 2 for k in actual)
+        print(f"{as_of} {kind}: squared error is {error / best_constant:.2f} of the constant's")
+        assert error < best_constant
+
+
+def test_recent_projects_have_a_labor_forecast(spark, sf001):
+    """Sessions end months before the day of the forecast."""
+    first = {}
+    for r in R.monthly_cost_by_project(spark, sf001).where("labor_cost != 0").collect():
+        first[r.project_id] = min(r.month, first.get(r.project_id, r.month))
+    recent = {p for p, month in first.items() if month >= dt.date(2025, 7, 1)}
+    rows = [r for r in P.project_cost_forecast(spark, sf001).where("month = '2026-07-01'").collect() if r.project_id in recent]
+    assert rows and all(r.labor_forecast > 0 for r in rows)
