@@ -104,7 +104,7 @@ DUMP_B = [
     "INSERT INTO vendors;",
     "INSERT INTO vendors (id, name, archived_at) VALUES ('x', '-- INSERT INTO',",
     "",
-    "  NULL);INSERT INTO vendors (id, name) VALUES (3, 'c', NULL);",
+    "  NULL);INSERT INTO vendors (id, name) VALUES (3, 'c', NULL);",  # more values than columns
     "that's no statement",
     "INSERT INTO nothing (id) VALUES (4);",
     "INSERT INTO vendors (id, name) VALUES (5 6, 'e');",
@@ -124,9 +124,9 @@ def test_reader_follows_quotes_comments_and_broken_statements(spark):
             (3, 2, "b", True),
             (4, 0, None, False),
             (5, 0, "-- INSERT INTO", True),
-            (7, 0, None, False),
-            (9, 0, None, False),
-            (10, 0, None, False),
+            (7, 3, None, False),
+            (9, 4, None, False),
+            (10, 5, None, False),
             (11, 7, "it's", True),
         ]
         assert statements.where("file_name = 'other.sql' AND well_formed").count() == 4
