@@ -2,13 +2,15 @@
 
 Texts that agree in a whole band of their signatures share a bucket. Each
 bucket's least id is compared with the others, text by text. Then 30 more of its
-texts are, then 900, and so on, those with the most links first, each with all
-texts that aren't in its group yet. A bucket is done when the texts that have
-not been compared with all others share one group, so a bucket of n copies gives
-about n comparisons, not n², and no link between different groups is missed.
-From the second time on, texts are only fetched if the whole signatures allow
-that they are alike: a passage that many texts share can bring unlike ones into
-one bucket. Links are then followed to groups.
+texts lead, then 900, and so on, those with the most links first. Every text
+that isn't in a leader's group yet is compared with the few leaders whose
+signatures are most like its own, so a round makes at most a few comparisons per
+text, however crowded its buckets are. A bucket is done when the texts that have
+not led share one group. Links are then followed to groups.
+
+A text that is like any leader is nearly always like one of its closest ones.
+`partners=None` compares it with every leader that its signature allows, which
+takes up to the square of a crowded bucket's size.
 """
 
 from __future__ import annotations
@@ -17,11 +19,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from costbook.llm.words import BASE, mix, text_blocks
+from costbook.llm.words import BASE, BLOCK_BYTES, mix, text_blocks
 from costbook.session import cut_lineage
 
+#: Leaders of other groups that a text is compared with in each round.
+PARTNERS = 4
+#: Texts of one bucket whose signatures are compared at once with as many leaders.
+BLOCK_TEXTS = 128
+
 #: Gives hashes of a text column's shingles and the text each belongs to.
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -43,12 +50,12 @@ def jaccard(left: pa.Array, right: pa.Array, shingler: Shingler) -> np.ndarray:
     return both / np.maximum(either, 1)
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, shingler: Shingler, threshold: float) -> DataFrame:
-    """Those of the pairs (a, b) whose texts (id, text) are similar enough."""
+def similar_pairs(pairs: DataFrame, texts: DataFrame, shingler: Shingler, threshold: float, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Those of the pairs (a, b) whose texts (id, text) are similar enough, compared `block_bytes` of text at a time."""
 
     def compare(batches):
-        for batch in text_blocks(batches, "left"):
-            for part in text_blocks([batch], "right"):
+        for batch in text_blocks(batches, "left", block_bytes // 2):
+            for part in text_blocks([batch], "right", block_bytes // 2):
                 alike = jaccard(part.column("left"), part.column("right"), shingler) >= threshold
                 yield part.select(["a", "b"]).filter(pa.array(alike))
 
@@ -69,30 +76,87 @@ def signature_columns(signature: np.ndarray, bands: int) -> list[pa.Array]:
     return [pa.FixedSizeListArray.from_arrays(x.view(np.int64).ravel(), x.shape[1]).cast(pa.list_(pa.int64())) for x in (keys, marks)]
 
 
-def may_be_similar(left: str, right: str, coordinates: int, threshold: float) -> Column:
-    """Whether two signatures' marks agree often enough for texts that are `threshold` alike.
+def most_unlike(coordinates: int, threshold: float) -> float:
+    """In how many marks the signatures of texts that are `threshold` alike may differ.
 
-    The bound lies 4.5 standard deviations below what such texts agree in, so
+    The bound lies 4.5 standard deviations above what such texts differ in, so
     it costs fewer than one in 10,000 of them, and none that are much closer.
-    Texts without marks may always be.
     """
     miss = (1 - threshold) * 15 / 16
-    most = coordinates * miss + 4.5 * (coordinates * miss * (1 - miss)) ** 0.5
-    unlike = F.lit(0)
-    for i in range(-(-coordinates // 16)):
-        bits = F.col(left)[i].bitwiseXOR(F.col(right)[i])
-        for step in (1, 2):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
-        unlike += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-    return F.coalesce(unlike <= most, F.lit(True))
+    return coordinates * miss + 4.5 * (coordinates * miss * (1 - miss)) ** 0.5
+
+
+def differing_marks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many marks differ between each signature on the left and each on the right."""
+    unlike = np.zeros((len(left), len(right)), np.int64)
+    for a, b in zip(left.T, right.T):
+        bits = a[:, None] ^ b[None, :]
+        bits |= bits >> np.uint64(1)
+        bits |= bits >> np.uint64(2)
+        unlike += np.bitwise_count(bits & np.uint64(0x1111111111111111))
+    return unlike
+
+
+def block_members(rows: pa.StructArray) -> tuple[np.ndarray, ...]:
+    """id, root, place and steadiness of a block's texts, and their marks as a matrix."""
+    *columns, marks = rows.flatten()
+    return *(c.to_numpy(zero_copy_only=False) for c in columns), marks.flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
 
 
-def links(signatures: DataFrame, texts: DataFrame, shingler: Shingler, threshold: float, coordinates: int) -> DataFrame:
+def closest_leaders(waiting: DataFrame, leaders: int, coordinates: int, threshold: float, partners: int | None) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of texts and the leaders of other groups to compare them with, and the band and id of texts that didn't lead.
+
+    Texts with steady signatures are only paired if these allow that they are
+    alike; the marks of others merely rank their leaders.
+    """
+    most = most_unlike(coordinates, threshold)
+
+    def compare(batches):
+        for batch in batches:
+            for members, ahead in zip(batch.column("members"), batch.column("ahead")):
+                (a, root_a, n_a, steady_a, marks_a), (b, root_b, n_b, steady_b, marks_b) = block_members(members.values), block_members(ahead.values)
+                unlike = differing_marks(marks_a, marks_b)
+                fits = (root_a[:, None] != root_b) & (n_a[:, None] > n_b) & ((unlike <= most) | ~(steady_a[:, None] & steady_b))
+                if partners is not None and partners < len(b):
+                    # Of equally close leaders the first ones are taken.
+                    rank = np.where(fits, unlike * len(b) + np.argsort(np.argsort(n_b)), np.iinfo(np.int64).max)
+                    fits &= rank <= np.partition(rank, partners - 1, axis=1)[:, partners - 1 : partners]
+                i, j = np.nonzero(fits)
+                yield pa.RecordBatch.from_arrays([pa.array(a[i]), pa.array(b[j]), pa.array(unlike[i, j])], names=["id", "leader", "unlike"])
+
+    order = Window.partitionBy("band").orderBy(F.desc_nulls_last("links"), "id")
+    # What was just linked leads: it may be like texts that the leaders before it weren't like.
+    leading = cut_lineage(waiting.withColumn("n", F.row_number().over(order)).where(F.col("n") <= leaders))
+    led = cut_lineage(waiting.join(leading.select("band", "id", "n"), ["band", "id"], "left"))
+    member = F.struct("id", "root", F.coalesce("n", F.lit(2**31 - 1)).alias("n"), "steady", "marks")
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK_TEXTS))
+    members = led.groupBy("band", part.alias("part")).agg(F.collect_list(member).alias("members"))
+    ahead = leading.groupBy("band", F.floor((F.col("n") - 1) / BLOCK_TEXTS).alias("block")).agg(F.collect_list(member).alias("ahead"))
+    near = members.join(ahead, "band").select("members", "ahead").mapInArrow(compare, "id long, leader long, unlike long")
+    if partners is not None:
+        best = Window.partitionBy("id").orderBy("unlike", "leader")
+        near = near.distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= partners)
+    pairs = near.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+    return pairs, led.where("n IS NULL").select("band", "id")
+
+
+def links(
+    signatures: DataFrame,
+    texts: DataFrame,
+    shingler: Shingler,
+    threshold: float,
+    coordinates: int,
+    partners: int | None = PARTNERS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """Links (a, b) between texts of one group, a < b, enough to connect each bucket's similar texts.
 
-    `signatures` has an id per distinct text, its `bands` and the `marks` of its
-    `coordinates`; `texts` has id and text.
+    `signatures` has an id per distinct text, its `bands`, the `marks` of its
+    `coordinates` and, if some signatures say too little to rule out that texts
+    are alike, whether each is `steady`; `texts` has id and text.
     """
+    steady = F.col("steady") if "steady" in signatures.columns else F.lit(True)
+    marks = signatures.select("id", "marks", steady.alias("steady"))
     rows = signatures.select("id", F.explode("bands").alias("band"))
     first = rows.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("band", "a")
     rows = cut_lineage(rows.join(first, "band").select("band", "a", "id"))
@@ -103,26 +167,19 @@ def links(signatures: DataFrame, texts: DataFrame, shingler: Shingler, threshold
     pairs, waiting = waiting.select("a", F.col("id").alias("b")), waiting.select("band", "id")
     known, leaders = None, 1
     while True:
-        alike = cut_lineage(similar_pairs(pairs.distinct(), texts, shingler, threshold))
+        alike = cut_lineage(similar_pairs(pairs.distinct(), texts, shingler, threshold, block_bytes))
         group = groups(alike if known is None else known.union(alike))
         known = group.select(F.col("root").alias("a"), F.col("id").alias("b"))
         # Texts that share a group, by whatever bucket, needn't be compared.
         placed = waiting.join(group, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-        mixed = placed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("band")
+        mixed = placed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size"))
+        mixed = mixed.where("least < most").select("band", "size")
         ends = alike.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-        waiting = cut_lineage(placed.join(mixed, "band").join(ends, "id", "left").join(signatures.select("id", "marks"), "id"))
+        waiting = cut_lineage(placed.join(mixed, "band").join(ends, "id", "left").join(marks, "id"))
         if waiting.isEmpty():
             return known
         leaders *= 30
-        # What was just linked leads: it may be like texts that the leaders before it weren't like.
-        order = Window.partitionBy("band").orderBy(F.desc_nulls_last("links"), "id")
-        leading = cut_lineage(waiting.withColumn("n", F.row_number().over(order)).where(F.col("n") <= leaders))
-        led = waiting.join(leading.select("band", "id", "n"), ["band", "id"], "left")
-        chosen = leading.select(F.col("band").alias("band_a"), F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("marks").alias("marks_a"), F.col("n").alias("n_a"))
-        apart = (F.col("band") == F.col("band_a")) & (F.col("root") != F.col("root_a")) & (F.col("n").isNull() | (F.col("n") > F.col("n_a")))
-        near = led.join(chosen, apart & may_be_similar("marks_a", "marks", coordinates, threshold))
-        pairs = near.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-        waiting = led.where("n IS NULL").select("band", "id")
+        pairs, waiting = closest_leaders(waiting, leaders, coordinates, threshold, partners)
 
 
 def groups(links: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import SparkSession, functions as F
 
 from costbook.llm import decontamination, language_scores, line_duplicates, mixing, near_duplicates, quality_classifier, quality_rules, sharding, token_counts, token_files
-from costbook.llm.near_copies import groups, links, may_be_similar
+from costbook.llm.near_copies import closest_leaders, groups, links
 from costbook.llm.pretokens import tokenizer_file
 
 WORDS = [f"{a}{b}" for a in ("ba", "ce", "di", "fo", "gu", "ö") for b in ("l", "m", "n", "rs", "t", "v", "x", "z")]
@@ -169,9 +169,30 @@ def test_short_similar_lines_are_never_ruled_out_by_their_signatures(spark):
     """Lines of 16 characters that share 8 of 10 runs."""
     pick = random.Random(4)
     lines = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=17)) for _ in range(1000)]
-    left, right = (line_duplicates.bands_and_marks(pa.array(x))[1].to_pylist() for x in ([t[:-1] for t in lines], [t[1:] for t in lines]))
-    pairs = spark.createDataFrame(list(zip(left, right)), "a array<long>, b array<long>")
-    assert pairs.where(may_be_similar("a", "b", line_duplicates.BINS, line_duplicates.SIMILARITY)).count() == 1000
+    sides = [line_duplicates.bands_and_marks(pa.array(x))[1:] for x in ([t[:-1] for t in lines], [t[1:] for t in lines])]
+    rows = [(n, 1000 * side + n, 1000 * side + n, 2, 1 - side, *x) for side, columns in enumerate(sides) for n, x in enumerate(zip(*(c.to_pylist() for c in columns)))]
+    waiting = spark.createDataFrame(rows, "band long, id long, root long, size long, links long, marks array<long>, steady boolean")
+    pairs, _ = closest_leaders(waiting, 1, line_duplicates.BINS, line_duplicates.SIMILARITY, 4)
+    assert sorted(map(tuple, pairs.collect())) == [(n, 1000 + n) for n in range(1000)]
+
+
+def test_crowded_buckets_lose_few_links_and_make_few_pairs(spark):
+    """400 unlike texts that share a passage, and 400 edited copies of them, all in one bucket."""
+    passage = [f"shared{i}" for i in range(60)]
+    texts = [" ".join(passage + [f"own{n}x{i}" for i in range(40)]) for n in range(400)]
+    texts += [t.replace(f"own{n}x{20 + n % 15} ", "edited ") for n, t in enumerate(texts)]
+    table = documents(spark, texts)
+    crowded = near_duplicates.signatures(table).withColumn("bands", F.array(F.lit(1).cast("long")))
+    by_id = table.select(F.col("doc_id").alias("id"), "text")
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    alike = {(a, b) for a in range(800) for b in range(a + 1, 800) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert len(alike) == 400
+    found, exact = ({tuple(r) for r in links(crowded, by_id, near_duplicates.shingles, 0.8, near_duplicates.COORDINATES, k).collect()} for k in (4, None))
+    assert exact == alike
+    assert found <= alike and len(found) >= 0.95 * len(alike)
+    waiting = crowded.selectExpr("bands[0] AS band", "id", "id AS root", "800L AS size", "0L AS links", "marks", "true AS steady")
+    pairs, _ = closest_leaders(waiting, 900, near_duplicates.COORDINATES, 0.8, 4)
+    assert pairs.count() <= 4 * 800
 
 
 def test_quality_counts(texts):
