@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 
 from costbook.functions.clock import MICROS_PER_HOUR, task_micros
 from costbook.functions.money import landed_cost, landed_cost_or_zero, purchase_total, round_ratio, to_units
+from costbook.functions.text import name_key
 from costbook.operators import sqltext as q
-from costbook.operators.common import active, in_range, labor_by, session_entries
+from costbook.operators.common import active, as_timestamp, in_range, labor_by, session_entries
 
 DEFAULT_START = "2021-01-01"
 DEFAULT_END = "2024-12-31"
@@ -342,6 +343,45 @@ def cost_by_task(tables) -> DataFrame:
     )
 
 
+def cost_to_complete(tables, as_of: dt.datetime) -> DataFrame:
+    """Cost so far and expected cost in the end of every active project with open tasks at `as_of`.
+
+    An open task is expected to cost what finished tasks of its name did on
+    average, less what it has cost already. Tasks whose name has no such history
+    are counted as unpriced and add nothing.
+    """
+    last_day = (as_of - dt.timedelta(microseconds=1)).date()
+    costs = cost_by_task(
+        tables.with_tables(
+            material_purchases=tables.material_purchases.where(in_range("purchase_date", None, last_day)),
+            work_sessions=tables.work_sessions.where(in_range("work_date", None, last_day)),
+        )
+    )
+    spent = costs.groupBy("project_id").agg(F.sum("total_cost").alias("cost_so_far"))
+    of_task = costs.where(F.col("task_id").isNotNull()).groupBy(F.col("task_id").alias("id")).agg(F.sum("total_cost").alias("task_cost"))
+    finished = F.col("end_datetime") < as_timestamp(as_of)
+    tasks = active(tables.tasks).select("id", "project_id", name_key("name").alias("key"), finished.alias("finished")).join(of_task, "id", "left")
+    usual = tasks.where("finished AND task_cost IS NOT NULL").groupBy("key").agg(F.avg("task_cost").alias("usual_cost"))
+    left = F.greatest(F.col("usual_cost") - F.coalesce("task_cost", F.lit(0.0)), F.lit(0.0))
+    remaining = (
+        tasks.where("NOT finished")
+        .join(usual, "key", "left")
+        .groupBy("project_id")
+        .agg(
+            F.count(F.lit(1)).alias("open_tasks"),
+            F.count_if(F.col("usual_cost").isNull()).alias("unpriced_tasks"),
+            F.sum(F.when(F.col("usual_cost").isNotNull(), left).otherwise(0.0)).alias("remaining_cost"),
+        )
+    )
+    projects = active(tables.projects).select(F.col("id").alias("project_id"))
+    so_far = F.coalesce("cost_so_far", F.lit(0.0))
+    return (
+        projects.join(remaining, "project_id")
+        .join(spent, "project_id", "left")
+        .select("project_id", so_far.alias("cost_so_far"), "open_tasks", "unpriced_tasks", "remaining_cost", (so_far + F.col("remaining_cost")).alias("expected_total"))
+    )
+
+
 GUIDANCE = (
     # The set-up steps in order and the guidance shown for the first missing one.
     ("has_tasks", "Start by adding tasks to outline the work."),

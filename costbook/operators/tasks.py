@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costbook.functions.clock import MICROS_PER_HOUR, hours_from_micros, task_micros
-from costbook.functions.money import round_ratio
-from costbook.functions.text import name_key
+from costbook.functions.money import landed_cost, round_ratio
+from costbook.functions.text import material_key, name_key
 from costbook.operators.common import active
 from costbook.operators.reports import DEFAULT_END, DEFAULT_START, in_range_start
 
@@ -74,6 +74,37 @@ def approx_task_duration_quantiles(tasks: DataFrame, catalog: DataFrame, accurac
     )
 
 
+def material_needs_by_task(tasks: DataFrame, catalog: DataFrame, purchases: DataFrame) -> DataFrame:
+    """What a predefined task usually needs: each material's share of tasks, mean quantity and mean landed cost.
+
+    Means are over all active tasks of the catalog entry for which anything was
+    bought, so a task that didn't need the material counts as 0. Purchases are
+    summed per task and material before they meet the tasks, so that neither a
+    much-used entry nor a much-bought material is a hot join key.
+    """
+    bought = (
+        active(purchases)
+        .where(F.col("task_id").isNotNull())
+        .groupBy("task_id", material_key().alias("material_key"))
+        .agg(F.sum("quantity").alias("quantity"), F.sum(landed_cost()).alias("cost"))
+    )
+    named = match_catalog(active(tasks), catalog).where(F.col("catalog_name").isNotNull())
+    needs = bought.join(named.select(F.col("id").alias("task_id"), "catalog_name"), "task_id")
+    counted = needs.groupBy("catalog_name").agg(F.count_distinct("task_id").alias("n"))
+    sums = needs.groupBy("catalog_name", "material_key").agg(
+        F.count(F.lit(1)).alias("tasks"), F.sum("quantity").alias("quantity"), F.sum("cost").alias("cost")
+    )
+    mean = lambda column: F.coalesce(F.col(column).cast("double"), F.lit(0.0)) / F.col("n")
+    return sums.join(counted, "catalog_name").select(
+        "catalog_name",
+        "material_key",
+        "tasks",
+        (F.col("tasks") / F.col("n")).alias("share"),
+        mean("quantity").alias("avg_quantity"),
+        mean("cost").alias("avg_cost"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _CATALOG_SQL = """
@@ -98,3 +129,16 @@ FROM tasks t JOIN c ON c.key = lower(regexp_replace(t.name, '^\\s+|\\s+$', '', '
 WHERE t.archived_at IS NULL AND CAST(t.start_datetime AS DATE) BETWEEN DATE '2021-01-01' AND DATE '2024-12-31'
 GROUP BY c.catalog_name, c.category
 """
+
+MATERIAL_NEEDS_BY_TASK_SQL = f"""
+WITH c AS {_CATALOG_SQL},
+     b AS (SELECT c.catalog_name, t.id AS task_id, p.quantity, p.unit_cost * p.quantity + p.delivery_cost AS cost,
+                  lower(regexp_replace(regexp_replace(p.material_description, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS material_key
+           FROM material_purchases p JOIN tasks t ON t.id = p.task_id
+           JOIN c ON c.key = lower(regexp_replace(t.name, '^\\s+|\\s+$', '', 'g'))
+           WHERE p.archived_at IS NULL AND t.archived_at IS NULL),
+     n AS (SELECT catalog_name, COUNT(DISTINCT task_id) AS n FROM b GROUP BY catalog_name)
+SELECT catalog_name, material_key, COUNT(DISTINCT task_id) AS tasks, COUNT(DISTINCT task_id) / any_value(n) AS share,
+       CAST(SUM(quantity) AS DOUBLE) / any_value(n) AS avg_quantity, COALESCE(CAST(SUM(cost) AS DOUBLE), 0) / any_value(n) AS avg_cost
+FROM b JOIN n USING (catalog_name) GROUP BY catalog_name, material_key
+"""

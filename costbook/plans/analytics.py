@@ -53,6 +53,11 @@ def predefined_task_durations(spark: SparkSession, tables_dir: str, start_date=D
     )
 
 
+def material_needs_by_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Materials that each predefined task usually needs, with mean quantity and cost."""
+    return TK.material_needs_by_task(*(read_table(spark, tables_dir, t) for t in ("tasks", "task_catalog", "material_purchases")))
+
+
 def approx_task_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile duration per predefined task."""
     return TK.approx_task_duration_quantiles(

@@ -6,6 +6,7 @@ defaults are the usual reporting window.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,6 +141,11 @@ def cost_by_task(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.cost_by_task(Tables.read(spark, tables_dir))
 
 
+def cost_to_complete(spark: SparkSession, tables_dir: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
+    """What each active project with open tasks will have cost in the end, as seen at a moment."""
+    return R.cost_to_complete(Tables.read(spark, tables_dir), dt.datetime.fromisoformat(as_of))
+
+
 def project_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set-up flags and the guidance line per project."""
     return R.project_progress(R.project_summary(Tables.read(spark, tables_dir)))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import compare_with_sql
 from costbook.operators import estimates as E
 from costbook.operators import listings as L
+from costbook.operators import reports as R
+from costbook.operators.tasks import MATERIAL_NEEDS_BY_TASK_SQL
 from costbook.plans import analytics, listings, reports
-from costbook.schema import Tables
+from costbook.schema import SCHEMAS, Tables
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -57,3 +63,51 @@ def test_budgets_of_the_stored_projects(spark, odd_dir):
     rows = analytics.project_budget_variance(spark, tables_dir)
     known = spark.read.parquet(f"{tables_dir}/projects.parquet").select(F.col("id").alias("project_id"))
     assert rows.count() == spark.read.parquet(f"{tables_dir}/project_budgets.parquet").join(known, "project_id", "left_semi").count()
+
+
+def test_materials_of_tasks(spark, tables_dir):
+    compare_with_sql(analytics.material_needs_by_task(spark, tables_dir), tables_dir, MATERIAL_NEEDS_BY_TASK_SQL)
+
+
+def test_cost_to_complete(spark):
+    """Two finished tasks named 'paint' cost 100 and 300; open ones are expected to cost the mean."""
+
+    def table(name, rows):
+        full = [{f.name: row.get(f.name) for f in SCHEMAS[name]} for row in rows]
+        return spark.createDataFrame([tuple(r.values()) for r in full], SCHEMAS[name])
+
+    def task(i, project, name, end, archived=None):
+        return {"id": i, "project_id": project, "name": name, "start_datetime": dt.datetime(2024, 1, 1), "end_datetime": dt.datetime(*end), "archived_at": archived}
+
+    def bought(i, project, task_id, cost, day, delivery=Decimal(0)):
+        return {"id": i, "project_id": project, "task_id": task_id, "vendor_id": 1, "material_description": "x", "unit_cost": Decimal(cost), "quantity": Decimal(1), "delivery_cost": delivery, "purchase_date": day}
+
+    may, july = dt.date(2024, 5, 1), dt.date(2024, 7, 1)
+    gone = dt.datetime(2024, 2, 1)
+    tables = Tables(
+        projects=table("projects", [{"id": 1, "name": "a"}, {"id": 2, "name": "b"}, {"id": 3, "name": "c", "archived_at": gone}, {"id": 4, "name": "d"}]),
+        tasks=table(
+            "tasks",
+            [
+                task(1, 4, "Paint", (2024, 6, 30)),
+                task(2, 4, " paint ", (2024, 6, 1)),
+                task(3, 4, "paint", (2024, 6, 1)),  # nothing was spent on it, so it has no say
+                task(4, 1, "PAINT", (2024, 7, 1)),
+                task(5, 1, "paint", (2024, 8, 1)),
+                task(6, 1, "dig", (2024, 8, 1)),
+                task(7, 2, "paint", (2024, 8, 1)),
+                task(8, 3, "paint", (2024, 8, 1)),
+                task(9, 2, "paint", (2024, 8, 1), gone),
+            ],
+        ),
+        material_vendors=table("material_vendors", []),
+        laborers=table("laborers", [{"id": 1, "name": "l", "hourly_rate": Decimal(10)}]),
+        material_purchases=table(
+            "material_purchases",
+            [bought(1, 4, 1, 100, may), bought(2, 4, 2, 280, may), bought(3, 1, 4, 50, may), bought(4, 1, 5, 900, may), bought(5, 1, 4, 70, july), bought(6, 2, None, 5, may)],
+        ),
+        work_sessions=table("work_sessions", [{"id": 1, "project_id": 4, "task_id": 2, "work_date": may}]),
+        work_session_entries=table("work_session_entries", [{"id": 1, "work_session_id": 1, "laborer_id": 1, "clock_in_time": "08:00", "clock_out_time": "10:00"}]),
+    )
+    got = {tuple(r) for r in R.cost_to_complete(tables, dt.datetime(2024, 7, 1)).collect()}
+    assert got == {(1, 950.0, 3, 1, 150.0, 1100.0), (2, 5.0, 1, 0, 200.0, 205.0)}
