@@ -26,8 +26,8 @@ from costbook.session import cut_lineage
 
 #: Leaders of other groups that a text is compared with in each round.
 PARTNERS = 4
-#: Texts of one bucket whose signatures are compared at once with as many leaders.
-BLOCK_TEXTS = 128
+#: Texts of one bucket whose signatures are compared at once, and the leaders that they are compared with.
+BLOCK_TEXTS, BLOCK_LEADERS = 128, 1024
 
 #: Gives hashes of a text column's shingles and the text each belongs to.
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -98,7 +98,7 @@ def differing_marks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def block_members(rows: pa.StructArray) -> tuple[np.ndarray, ...]:
-    """id, root, place and steadiness of a block's texts, and their marks as a matrix."""
+    """id, root, place, steadiness and number of buckets of a block's texts, and their marks as a matrix."""
     *columns, marks = rows.flatten()
     return *(c.to_numpy(zero_copy_only=False) for c in columns), marks.flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
 
@@ -107,31 +107,36 @@ def closest_leaders(waiting: DataFrame, leaders: int, coordinates: int, threshol
     """Pairs (a, b) of texts and the leaders of other groups to compare them with, and the band and id of texts that didn't lead.
 
     Texts with steady signatures are only paired if these allow that they are
-    alike; the marks of others merely rank their leaders.
+    alike; the marks of others merely rank their leaders. A text's `partners` are
+    dealt out over its buckets, at least one to each, since the same texts often
+    meet in several.
     """
     most = most_unlike(coordinates, threshold)
 
     def compare(batches):
         for batch in batches:
             for members, ahead in zip(batch.column("members"), batch.column("ahead")):
-                (a, root_a, n_a, steady_a, marks_a), (b, root_b, n_b, steady_b, marks_b) = block_members(members.values), block_members(ahead.values)
+                (a, root_a, n_a, steady_a, buckets, marks_a), (b, root_b, n_b, steady_b, _, marks_b) = block_members(members.values), block_members(ahead.values)
                 unlike = differing_marks(marks_a, marks_b)
                 fits = (root_a[:, None] != root_b) & (n_a[:, None] > n_b) & ((unlike <= most) | ~(steady_a[:, None] & steady_b))
-                if partners is not None and partners < len(b):
+                if partners is not None:
                     # Of equally close leaders the first ones are taken.
                     rank = np.where(fits, unlike * len(b) + np.argsort(np.argsort(n_b)), np.iinfo(np.int64).max)
-                    fits &= rank <= np.partition(rank, partners - 1, axis=1)[:, partners - 1 : partners]
+                    most_each = np.minimum(-(-partners // buckets), len(b))
+                    closest = np.partition(rank, np.arange(min(partners, len(b))), axis=1)[:, :partners]
+                    fits &= rank <= closest[np.arange(len(a)), most_each - 1][:, None]
                 i, j = np.nonzero(fits)
                 yield pa.RecordBatch.from_arrays([pa.array(a[i]), pa.array(b[j]), pa.array(unlike[i, j])], names=["id", "leader", "unlike"])
 
+    waiting = waiting.join(waiting.groupBy("id").agg(F.count("*").alias("buckets")), "id")
     order = Window.partitionBy("band").orderBy(F.desc_nulls_last("links"), "id")
     # What was just linked leads: it may be like texts that the leaders before it weren't like.
     leading = cut_lineage(waiting.withColumn("n", F.row_number().over(order)).where(F.col("n") <= leaders))
     led = cut_lineage(waiting.join(leading.select("band", "id", "n"), ["band", "id"], "left"))
-    member = F.struct("id", "root", F.coalesce("n", F.lit(2**31 - 1)).alias("n"), "steady", "marks")
+    member = F.struct("id", "root", F.coalesce("n", F.lit(2**31 - 1)).alias("n"), "steady", "buckets", "marks")
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK_TEXTS))
     members = led.groupBy("band", part.alias("part")).agg(F.collect_list(member).alias("members"))
-    ahead = leading.groupBy("band", F.floor((F.col("n") - 1) / BLOCK_TEXTS).alias("block")).agg(F.collect_list(member).alias("ahead"))
+    ahead = leading.groupBy("band", F.floor((F.col("n") - 1) / BLOCK_LEADERS).alias("block")).agg(F.collect_list(member).alias("ahead"))
     near = members.join(ahead, "band").select("members", "ahead").mapInArrow(compare, "id long, leader long, unlike long")
     if partners is not None:
         best = Window.partitionBy("id").orderBy("unlike", "leader")
