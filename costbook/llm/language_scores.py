@@ -2,74 +2,111 @@
 
 Two bigram models, one of the target's texts and one of all documents, share
 one vocabulary and one smoothing. A document's score is the mean over its words
-of the background model's loss less the target model's. Both models are one
-Spark table with a row for each distinct word pair, so they grow with the corpus
-and no two words share a count.
+of the background model's loss less the target model's. Every distinct word and
+word pair has its own count, so the models grow with the corpus.
+
+Documents are dealt into blocks. A block asks once for the corpus-wide count of
+each distinct word and pair it holds, and then scores its own texts. Questions
+travel as sorted arrays of hashes, one for each range of hashes, and the counts
+come back in the same order, so neither side repeats a key.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from costbook.llm.words import BASE, PRINTED, find_words, mix, text_blocks
-from costbook.session import cut_lineage
+from costbook.llm.words import BASE, BLOCK_BYTES, PRINTED, find_words, mix
 
 PRIOR = 20.0
 
 
-def word_pairs(column: pa.Array, by_text: bool) -> tuple[np.ndarray, ...]:
-    """Distinct pairs of neighbouring words: text, hash before, hash and count; then the number of words of each text.
+class BlockCounts:
+    """Words of a block of texts, and how often its distinct words and pairs occur in it.
 
-    The word before a text's first one is 0. Without `by_text`, pairs of
-    different texts are counted together.
+    Key 0 stands for any word, so its count is the number of words.
     """
-    words, _, _ = find_words(column, PRINTED)
-    before = np.zeros_like(words.hash)
-    before[1:] = words.hash[:-1]
-    before[words.first[:-1][np.diff(words.first) > 0]] = 0
-    key, text = mix(before * BASE + words.hash), words.text_of_word()
-    if by_text:
-        key = key ^ mix(text.astype(np.uint64))
-    _, at, n = np.unique(key, return_index=True, return_counts=True)
-    if by_text:
-        order = np.argsort(at)  # a text's pairs stay together
-        at, n = at[order], n[order]
-    return text[at], before[at].view(np.int64), words.hash[at].view(np.int64), n, np.diff(words.first)
-
-
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """before, word and n: how often each pair occurs in blocks of the texts."""
-
-    def count(batches):
-        for batch in text_blocks(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in word_pairs(batch.column("text"), False)[1:4]], names=["before", "word", "n"])
-
-    return texts.select("text").mapInArrow(count, "before long, word long, n long")
 
-
-def pair_gains(documents: DataFrame, target: DataFrame) -> DataFrame:
-    """pair and gain: the background model's loss in bits less the target model's, for every word pair of the documents.
+    def __init__(self, block: pa.Table):
+        words, _, _ = find_words(block.column("text").combine_chunks(), PRINTED)
+        self.n_words = np.diff(words.first)
+        self.text = words.text_of_word()
+        self.follows = np.ones(len(self.text), bool)  # a text's first word makes no pair
+        self.follows[words.first[:-1][self.n_words > 0]] = False
+        after = np.flatnonzero(self.follows)
+        pairs = mix(words.hash[after - 1] * BASE + words.hash[after])
+        self.keys, self.place = np.unique(np.r_[np.uint64(0), words.hash, pairs], return_inverse=True)
+
+    def count(self, chosen: np.ndarray) -> np.ndarray:
+        """Each key's occurrences in the chosen texts."""
+        word = chosen[self.text]
+        return np.bincount(self.place, np.r_[word.sum(), word, word[self.follows]], len(self.keys)).astype(np.int64)
+
+    def by_word(self, counts: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        """From every key's count: the total, and each word's count, that of the word before, and that of both together."""
+        found = counts[self.place]
+        word = found[1 : len(self.text) + 1]
+        before, pair = np.zeros_like(word), np.zeros_like(word)
+        before[self.follows] = word[:-1][self.follows[1:]]
+        pair[self.follows] = found[len(self.text) + 1 :]
+        return int(found[0]), word, before, pair
+
+
+def ask(ranges: int):
+    """For a block, one row for each range of hashes: the keys in it and their counts in the block."""
+
+    def questions(block: pa.Table) -> pa.Table:
+        own = BlockCounts(block)
+        counts = [own.count(block.column(model).to_numpy()) for model in ("whole", "near")]
+        part = (own.keys >> np.uint64(64 - ranges)).astype(np.int64)
+        parts, start = np.unique(part, return_index=True)
+        cut = [[x[a:b].tobytes() for a, b in zip(start, [*start[1:], len(part)])] for x in (own.keys, *counts)]
+        return pa.table([pa.repeat(block.column("block")[0], len(parts)), pa.array(parts), *(pa.array(x, pa.binary()) for x in cut)], names=["block", "part", "keys", "whole", "near"])
+
+    return questions
+
+
+def answer(asked: pa.Table) -> pa.Table:
+    """For one range of hashes, the counts over all blocks, in the order of each block's question."""
+    keys, whole, near = (np.frombuffer(b"".join(asked.column(x).to_pylist()), t) for x, t in (("keys", np.uint64), ("whole", np.int64), ("near", np.int64)))
+    ends = np.cumsum([len(x.as_buffer()) // 8 for x in asked.column("keys")])
+    _, place = np.unique(keys, return_inverse=True)
+    columns = [asked.column("block"), asked.column("part")]
+    for counts in (whole, near):
+        total = np.bincount(place, counts).astype(np.int64)[place]
+        columns.append(pa.array([x.tobytes() for x in np.split(total, ends[:-1])], pa.binary()))
+    return pa.table(columns, names=["block", "part", "whole", "near"])
+
+
+def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """doc_id, n_words and score of a block's documents.
 
     A word's probability given the word before is backed by its plain one, and
     this by the shared vocabulary's. A text's first word has the plain one.
     """
-    counted = count_pairs(documents).select("before", "word", F.col("n").alias("whole"), F.lit(0).cast("long").alias("near"))
-    counted = counted.union(count_pairs(target).select("before", "word", F.lit(0).cast("long"), "n"))
-    pairs = cut_lineage(counted.groupBy("before", "word").agg(F.sum("whole").alias("whole"), F.sum("near").alias("near")))
-    words = cut_lineage(pairs.groupBy("word").agg(F.sum("whole").alias("word_whole"), F.sum("near").alias("word_near")))
-    total = words.agg(F.coalesce(F.sum("word_whole"), F.lit(0)).alias("whole"), F.coalesce(F.sum("word_near"), F.lit(0)).alias("near")).first()
-    vocabulary = (F.col("word_whole") + F.col("word_near")) / F.lit(float(max(1, total.whole + total.near)))
+    own, answers = BlockCounts(block), answers.sort_by("part")
+    models = [own.by_word(np.frombuffer(b"".join(answers.column(x).to_pylist()), np.int64)) for x in ("near", "whole")]
+    vocabulary = sum(word for _, word, _, _ in models) / max(1, sum(total for total, _, _, _ in models))
+    near, whole = ((pair + PRIOR * (word + PRIOR * vocabulary) / (total + PRIOR)) / (before + PRIOR) for total, word, before, pair in models)
+    gain = np.bincount(own.text, np.log2(near / whole), len(own.n_words)) / np.maximum(own.n_words, 1)
+    scored = pa.table([block.column("doc_id"), pa.array(own.n_words), pa.array(gain)], names=["doc_id", "n_words", "score"])
+    return scored.filter(block.column("whole"))
+
 
-    def likelihood(model: str) -> Column:
-        plain = (F.col(f"word_{model}") + PRIOR * vocabulary) / (total[model] + PRIOR)
-        seen = F.coalesce(f"before_{model}", F.lit(0))
-        return (F.when(F.col("before") != 0, F.col(model)).otherwise(0) + PRIOR * plain) / (seen + PRIOR)
+def score_marked(texts: DataFrame) -> DataFrame:
+    """Scores the texts marked `whole`, the corpus, by their likeness to those marked `near`, the target.
 
-    before = words.toDF("before", "before_whole", "before_near")
-    known = pairs.where("whole > 0").join(words, "word").join(before, "before", "left")
-    return known.select(F.xxhash64("before", "word").alias("pair"), F.log2(likelihood("near") / likelihood("whole")).alias("gain"))
+    Takes doc_id, text and the two marks; a text may have both.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    # The block follows from the row alone, so a task that runs again deals alike.
+    dealt = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"), "doc_id", "text", "whole", "near")
+    asked = dealt.groupBy("block").applyInArrow(ask(max(1, (blocks // 2).bit_length())), "block long, part long, keys binary, whole binary, near binary")
+    answers = asked.groupBy("part").applyInArrow(answer, "block long, part long, whole binary, near binary")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, f"doc_id {kind}, n_words long, score double")
 
 
 def with_language_scores(documents: DataFrame, target: DataFrame) -> DataFrame:
@@ -78,29 +115,14 @@ def with_language_scores(documents: DataFrame, target: DataFrame) -> DataFrame:
     All texts of both tables are counted. A text without words scores 0. Rows
     are kept as often as they occur.
     """
-
-    def split(batches):
-        for batch in text_blocks(batches):
-            text, before, word, n, n_words = word_pairs(batch.column("text"), True)
-            # A text without words has a pair that counts 0 times, a different one each.
-            none = np.flatnonzero(n_words == 0)
-            text = np.r_[text, none]
-            row = batch.column("row").take(pa.array(text))
-            spread = mix(row.to_numpy()[len(n) :].view(np.uint64)).view(np.int64)
-            columns = [row, batch.column("doc_id").take(pa.array(text)), n_words[text], np.r_[n, np.zeros_like(none)], np.r_[before, spread], np.r_[word, spread]]
-            yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names=["row", "doc_id", "n_words", "n", "before", "word"])
-
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    found = rows.mapInArrow(split, f"row long, doc_id {kind}, n_words long, n long, before long, word long")
-    found = found.select("row", "doc_id", "n_words", "n", F.xxhash64("before", "word").alias("pair"))
-    gain = F.sum(F.col("n") * F.coalesce("gain", F.lit(0.0)))
-    scored = found.join(pair_gains(documents, target), "pair", "left").groupBy("row", "doc_id", "n_words").agg(gain.alias("gain"))
-    return scored.select("doc_id", "n_words", (F.col("gain") / F.greatest("n_words", F.lit(1))).alias("score"))
+    corpus = documents.select("doc_id", "text", F.lit(True).alias("whole"), F.lit(False).alias("near"))
+    kind = documents.schema["doc_id"].dataType
+    return score_marked(corpus.union(target.select(F.lit(None).cast(kind), "text", F.lit(False), F.lit(True))))
 
 
 def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores all documents of a tables folder against those labelled as good and harmless."""
     documents, labels = (spark.read.parquet(f"{tables_dir}/{t}.parquet") for t in ("documents", "labels"))
-    good = labels.where("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    return with_language_scores(documents, documents.join(good.hint("shuffle_hash"), "doc_id", "left_semi"))
+    good = labels.where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
+    marked = documents.select("doc_id", "text").join(good, "doc_id", "left")
+    return score_marked(marked.select("doc_id", "text", F.lit(True).alias("whole"), F.coalesce("good", F.lit(False)).alias("near")))
