@@ -259,6 +259,17 @@ def test_language_scores_tell_all_words_apart(spark):
         assert got[i] == (len(words), pytest.approx(sum(gains) / max(1, len(words)), abs=1e-6))
 
 
+def test_language_scores_by_example_equal_those_by_text(spark, texts):
+    """Ids that repeat, are null or name no document change nothing else."""
+    rows = documents(spark, [*texts, *texts[:3]]).withColumn("doc_id", F.when(F.col("doc_id") != 7, F.col("doc_id")))
+    examples = spark.createDataFrame([(15,), (15,), (3,), (10**9,), (None,)], "doc_id int")
+    by_text = language_scores.with_language_scores(rows, rows.where("doc_id IN (3, 15)"))
+    got, expected = (sorted(map(tuple, x.fillna(-1, "doc_id").collect())) for x in (language_scores.with_scores_by_example(rows, examples), by_text))
+    assert len(got) == len(texts) + 3 and [r[:2] for r in got] == [r[:2] for r in expected]
+    assert [r[2] for r in got] == pytest.approx([r[2] for r in expected])
+    assert language_scores.with_scores_by_example(rows.where("false"), examples).count() == 0
+
+
 def test_mixture_reads_every_document_and_meets_the_limits(spark):
     rows = [(i, "w " * 10, "hot" if i < 600 else f"s{i % 4}") for i in range(1000)] + [(2000, None, None)]
     got = mixing.mixture(spark.createDataFrame(rows, "doc_id long, text string, source string"), most_repetitions=1.5, entropy_share=1.0).collect()
