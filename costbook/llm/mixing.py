@@ -19,6 +19,7 @@ ENTROPY_SHARE = 0.98
 BLOCK_DOCUMENTS = 1000
 MIXTURE_BLOCK_TOKENS = 1_000_000
 SECTIONS = 64
+ADDED = ("mix_epoch", "mix_tokens", "mix_block")
 SOURCE, TOKENS, BLOCK, ORDER = "_mix_source", "_mix_tokens", "_mix_block", "_mix_order"
 
 
@@ -50,30 +51,22 @@ def find_exponent(sources: DataFrame, entropy_share: float, most_repetitions: fl
     return high
 
 
-def mixture(
+def read_in_turn(
     documents: DataFrame,
     budget_tokens: int | None = None,
     entropy_share: float = ENTROPY_SHARE,
     most_repetitions: float = MOST_REPETITIONS,
     seed: int = 1,
 ) -> DataFrame:
-    """One row per reading of a document, with all its columns.
-
-    Adds `mix_epoch` (0 for its first reading), `mix_tokens` (words of the text)
-    and `mix_block`, the block of the mixture that the reading belongs to. Blocks
-    hold about a million tokens, each in the weights of the whole. Without a
-    budget the mixture is the smallest in which every document is read at least
-    once. `entropy_share` is of the entropy of equal weights. Documents without
-    a source form one. Those without words are read once. Equal rows are read
-    as often as they occur.
-    """
-    columns = [c for c in documents.columns if c not in ("mix_epoch", "mix_tokens", "mix_block")]
+    """The readings of the mixture. Document columns are renamed to own_0, own_1 and so on, so that none clashes."""
+    own = [f"own_{i}" for i in range(len(documents.columns))]
+    doc_id, source, text = (own[documents.columns.index(c)] for c in ("doc_id", "source", "text"))
     blocks = max(1, documents.count() // BLOCK_DOCUMENTS)
-    marked = documents.select(
-        *columns,
-        F.coalesce(F.col("source").cast("string"), F.lit("")).alias(SOURCE),
-        F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("bigint").alias(TOKENS),
-        F.xxhash64("doc_id", F.lit(seed)).alias(ORDER),
+    marked = documents.toDF(*own).select(
+        "*",
+        F.coalesce(F.col(source).cast("string"), F.lit("")).alias(SOURCE),
+        F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("bigint").alias(TOKENS),
+        F.xxhash64(doc_id, F.lit(seed)).alias(ORDER),
     ).withColumn(BLOCK, F.pmod(ORDER, F.lit(blocks)))
 
     sizes = cut_lineage(marked.groupBy(SOURCE, BLOCK).agg(F.sum(TOKENS).alias("tokens")))
@@ -89,7 +82,7 @@ def mixture(
 
     before = F.sum("tokens").over(Window.partitionBy(SOURCE).orderBy(BLOCK)) - F.col("tokens")
     starts = sizes.select(SOURCE, BLOCK, before.alias("before")).join(readings, SOURCE)
-    inside = F.sum(TOKENS).over(Window.partitionBy(SOURCE, BLOCK).orderBy(ORDER, "doc_id").rowsBetween(Window.unboundedPreceding, 0)) - F.col(TOKENS)
+    inside = F.sum(TOKENS).over(Window.partitionBy(SOURCE, BLOCK).orderBy(ORDER, doc_id).rowsBetween(Window.unboundedPreceding, 0)) - F.col(TOKENS)
     placed = marked.withColumn("_mix_inside", inside).join(starts, [SOURCE, BLOCK])
     place = (F.col("before") + F.col("_mix_inside")) / F.greatest("source_tokens", F.lit(1))
     # The reading of epoch k begins at k + place of its source, of `readings` in all.
@@ -98,12 +91,28 @@ def mixture(
     times = F.greatest(fewest, F.ceil(F.col("readings") - place)).cast("int")
     read = placed.withColumn("_mix_place", place).withColumn("mix_epoch", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1))))
     at = (F.col("mix_epoch") + F.col("_mix_place")) / F.col("readings")
-    return read.select(*columns, "mix_epoch", F.col(TOKENS).alias("mix_tokens"), F.least(F.floor(at * mixture_blocks), F.lit(mixture_blocks - 1)).alias("mix_block"))
+    return read.select(*own, "mix_epoch", F.col(TOKENS).alias("mix_tokens"), F.least(F.floor(at * mixture_blocks), F.lit(mixture_blocks - 1)).alias("mix_block"))
+
+
+def mixture(documents: DataFrame, **limits) -> DataFrame:
+    """One row per reading of a document, with all its columns.
+
+    Adds `mix_epoch` (0 for its first reading), `mix_tokens` (words of the text)
+    and `mix_block`, the block of the mixture that the reading belongs to. Blocks
+    hold about a million tokens, each in the weights of the whole. Without a
+    budget the mixture is the smallest in which every document is read at least
+    once. `entropy_share` is of the entropy of equal weights. Documents without
+    a source form one. Those without words are read once. Equal rows are read
+    as often as they occur. Columns of the documents that are named like the
+    added ones are left out. `limits` are those of `read_in_turn`.
+    """
+    kept = [F.col(f"own_{i}").alias(c) for i, c in enumerate(documents.columns) if c not in ADDED]
+    return read_in_turn(documents, **limits).select(*kept, *ADDED)
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents as often as the mixture reads them, with their own columns."""
-    return mixture(documents).select(documents.columns)
+    """The documents as often as the mixture reads them, with their own columns, whatever their names."""
+    return read_in_turn(documents).drop(*ADDED).toDF(*documents.columns)
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

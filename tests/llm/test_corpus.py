@@ -287,6 +287,15 @@ def test_mixture_keeps_texts_without_words(spark):
     assert sorted(r.doc_id for r in got) == list(range(200))
 
 
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    names = ["before", "readings", "relative", "source_tokens", "tokens", "_mix_source", "mix_epoch", "mix_tokens"]
+    rows = spark.createDataFrame([(i, "w w", f"s{i % 2}") for i in range(20)], "doc_id long, text string, source string")
+    rows = rows.select("*", *((F.col("doc_id") * 10 + n).alias(name) for n, name in enumerate(names)))
+    got = mixing.mixed_documents(rows)
+    assert got.columns == rows.columns and set(map(tuple, got.collect())) == set(map(tuple, rows.collect()))
+    assert set(names[:6]) < set(mixing.mixture(rows).columns)
+
+
 def test_shards_keep_their_limit(spark, texts):
     limit = 5000
     got = sharding.with_shards(documents(spark, texts * 3).selectExpr("doc_id", "text", "'x' AS shard"), limit).collect()
