@@ -1,21 +1,18 @@
 """Learned and projected figures for planning: task durations and project spend.
 
-Both are distributed Spark jobs: the duration model is an MLlib pipeline
-(string indexing, one-hot encoding, linear regression on log hours) trained
-on a deterministic split of the tasks; the spend forecast comes from the
-monthly cost table, through grouped aggregates.
+Both are distributed Spark jobs: the duration model is a ridge regression of
+log hours, solved from sums per project and trained on a deterministic split of
+the tasks; the spend forecast comes from the monthly cost table, through grouped
+aggregates.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costbook.functions.clock import hours_from_micros, task_micros
@@ -25,6 +22,10 @@ from costbook.operators.tasks import match_catalog
 from costbook.session import cut_lineage
 
 TEST_SHARE = 5  # one task in five (by id hash) is held out for evaluation
+VALIDATION_SHARE = 5  # one training task in five helps to choose the penalty
+PENALTIES = (0.01, 0.1, 1.0, 10.0)
+#: Features with few values: the catalog is a configured list. Projects are many, and handled apart.
+TRAITS = ("task_kind", "category", "season")
 
 
 def task_features(tasks: DataFrame, catalog: DataFrame, projects: DataFrame) -> DataFrame:
@@ -58,33 +59,88 @@ def task_duration_model(tasks: DataFrame, catalog: DataFrame, projects: DataFram
     Unseen categories in the test split (a new project) fall back to the
     model's other terms.
     """
-    data = task_features(tasks, catalog, projects).withColumn("log_hours", F.log1p("hours"))
-    columns = ["task_kind", "category", "season", "project"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in columns]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in columns], outputCols=[f"{c}_oh" for c in columns], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in columns], outputCol="features")
-    regression = LinearRegression(featuresCol="features", labelCol="log_hours", elasticNetParam=0.0, maxIter=50)
-    pipeline = Pipeline(stages=[*indexers, encoder, assembler, regression])
+    data = cut_lineage(task_features(tasks, catalog, projects).withColumn("log_hours", F.log1p("hours")))
+    train = data.where(F.col("split") == "train")
     # The ridge penalty is chosen on a validation part of the training split:
     # with many small projects, weak penalties overfit.
-    grid = ParamGridBuilder().addGrid(regression.regParam, [0.01, 0.1, 1.0, 10.0]).build()
-    search = TrainValidationSplit(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol="log_hours", metricName="rmse"),
-        trainRatio=0.8,
-        seed=17,
-    )
-    model = search.fit(data.where(F.col("split") == "train")).bestModel
-    scored = model.transform(data)
-    return scored.select(
+    validation = F.pmod(F.xxhash64("task_id", F.lit("validation")), F.lit(VALIDATION_SHARE)) == 0
+    tried = with_predictions(train.where(validation), train.where(~validation), PENALTIES)
+    errors = tried.agg(*[F.avg((F.col("predictions")[k] - F.col("log_hours")) ** 2) for k in range(len(PENALTIES))]).first()
+    best = min(range(len(PENALTIES)), key=lambda k: errors[k] or 0.0)
+    return with_predictions(data, train, [PENALTIES[best]]).select(
         "task_id",
         "split",
         F.col("hours").alias("actual_hours"),
-        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_hours"),
+        F.greatest(F.expm1(F.col("predictions")[0]), F.lit(0.0)).alias("predicted_hours"),
     )
 
 
+def with_predictions(rows: DataFrame, train: DataFrame, penalties) -> DataFrame:
+    """Adds `predictions` of log_hours, one for each penalty, by ridge regressions on the tasks of `train`.
+
+    Every trait value and every project has an effect, penalized in proportion to
+    its variance. Given the other effects, a project's own follows from sums over
+    its tasks. Put into the normal equations, this leaves only as many unknowns
+    as there are trait values, however many projects there are.
+    """
+    kinds = train.groupBy(*TRAITS).agg(F.count("*").alias("n"), F.sum("log_hours").alias("total"), F.sum(F.col("log_hours") ** 2).alias("squares")).collect()
+    n = sum(r.n for r in kinds)
+    if not n:
+        return rows.withColumn("predictions", F.array(*[F.lit(0.0) for _ in penalties]))
+    spread = max(0.0, sum(r.squares for r in kinds) / n - (sum(r.total for r in kinds) / n) ** 2) ** 0.5
+    scaled = [p / (spread or 1.0) for p in penalties]
+    found = {(t, r[t]) for r in kinds for t in TRAITS}
+    # A value that all tasks share can't be told from the intercept.
+    values = sorted((t, v) for t, v in found if sum(r.n for r in kinds if r[t] == v) < n)
+    design = np.array([[1.0, *(r[t] == v for t, v in values)] for r in kinds])
+    count, total = np.array([r.n for r in kinds], float), np.array([r.total for r in kinds])
+    share = count @ design / n
+
+    having = [F.count(F.when(F.col(t) == v, 1)) for t, v in values]
+    sums = train.groupBy("project").agg(F.count("*").alias("n"), F.sum("log_hours").alias("total"), F.array(F.count("*"), *having).cast("array<double>").alias("counts"))
+    sums = cut_lineage(sums.where(F.col("n") < n))
+    taken = _taken_by_projects(sums, n, scaled, len(share))
+    effects = []
+    for k, penalty in enumerate(scaled):
+        left = design.T @ (design * count[:, None]) + np.diag(n * penalty * share * (1 - share)) - taken[k, :, :-1]
+        effects.append([float(x) for x in np.linalg.solve(left, design.T @ total - taken[k, :, -1])])
+
+    def of_project(k: int) -> Column:
+        expected = F.aggregate(F.zip_with("counts", F.array(*map(F.lit, effects[k])), lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+        return (F.col("total") - expected) / (F.col("n") * (1 + scaled[k] * (1 - F.col("n") / n)))
+
+    def of_traits(k: int) -> Column:
+        out = F.lit(effects[k][0])
+        for trait in TRAITS:
+            known = [F.lit(x) for (t, v), e in zip(values, effects[k][1:]) if t == trait for x in (v, e)]
+            if known:
+                out = out + F.coalesce(F.create_map(*known)[F.col(trait)], F.lit(0.0))
+        return out
+
+    own = sums.select("project", F.array(*[of_project(k) for k in range(len(penalties))]).alias("_own"))
+    predictions = F.array(*[of_traits(k) + F.coalesce(F.col("_own")[k], F.lit(0.0)) for k in range(len(penalties))])
+    return rows.join(own, "project", "left").withColumn("predictions", predictions).drop("_own")
+
+
+def _taken_by_projects(sums: DataFrame, n: int, penalties: list[float], width: int) -> np.ndarray:
+    """What the projects' effects take off both sides of the normal equations, for each penalty; the right side is the last column."""
+
+    def add_up(batches):
+        taken = np.zeros((len(penalties), width, width + 1))
+        for batch in batches:
+            tasks = batch.column("n").to_numpy()
+            counts = batch.column("counts").flatten().to_numpy().reshape(len(tasks), width)
+            both = np.column_stack([counts, batch.column("total").to_numpy()])
+            for k, penalty in enumerate(penalties):
+                taken[k] += counts.T @ (both / (tasks * (1 + penalty * (1 - tasks / n)))[:, None])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(taken.size)), pa.array(taken.ravel())], names=["cell", "taken"])
+
+    cells = sums.select("n", "total", "counts").mapInArrow(add_up, "cell long, taken double").groupBy("cell").agg(F.sum("taken").alias("taken")).toArrow()
+    out = np.zeros(len(penalties) * width * (width + 1))
+    out[cells["cell"].to_numpy()] = cells["taken"].to_numpy()
+    return out.reshape(len(penalties), width, width + 1)
+
+
 def project_cost_forecast(tables, as_of: str = "2026-07-01", horizon_months: int = 3) -> DataFrame:
     """Monthly material and labor spend forecast per active project for the months from `as_of` on.
 
