@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from costbook.operators.changelog import apply_change_log
+from costbook.operators.changelog import _checked_log, _needs, _stored, apply_change_log
 from costbook.operators.changes import high_water_marks
 from costbook.plans import changelog as CL
 from costbook.plans import changes as CH
@@ -218,3 +218,21 @@ def test_differential_dump_conflicts_exactly_on_changed_rows(spark, tmp_path):
     row = outcomes.first()
     assert row.conflicts == changed
     assert row.outcome == ("conflict" if changed else "restored")
+
+
+def test_rounds_hold_only_the_rows_that_requests_name(spark, tmp_path):
+    """What the rounds read of the tables must not grow with rows that the log leaves alone."""
+    sf_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    tables = Tables.read(spark, sf_dir)
+    moved = tables.material_purchases.where("task_id IS NOT NULL").orderBy("id").first()
+    body = {"project_id": moved.project_id, "task_id": moved.task_id, "vendor_id": moved.vendor_id, "material_description": "Sand",
+            "unit_cost": 1, "quantity": 2, "purchase_date": "2024-01-02"}
+    # Requests made up for this test: one purchase is changed, and its vendor is still named by others.
+    requests = [("material_purchases", "update", moved.id, json.dumps(body)), ("vendors", "delete", moved.vendor_id, None)]
+    folder = tables_with_requests(spark, sf_dir, tmp_path, requests)
+    log = _checked_log(parse_change_requests(read_table(spark, folder, "change_requests")), "2026-07-01")
+    stored = _stored(tables, log, _needs(log), high_water_marks(tables))
+    named = {("projects", moved.project_id), ("tasks", moved.task_id), ("material_vendors", moved.vendor_id), ("material_purchases", moved.id)}
+    assert {(r.table_name, r.id) for r in stored.ids.collect()} == named
+    assert [(r.table_name, r.id) for r in stored.versions.collect()] == [("material_purchases", moved.id)]
+    assert [(r.table_name, r.id) for r in stored.kept.collect()] == [("material_vendors", moved.vendor_id)]
