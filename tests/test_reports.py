@@ -116,3 +116,13 @@ def test_spend_reports_on_purchases_worked_out_by_hand(spark):
     assert [(r[0], r[1], float(r[2])) for r in by_project] == [(1, "A", 7.5)]
     by_vendor = R.spend_by_vendor(purchases, named.where("id > 1"), "2024-01-01", "2024-12-31").collect()
     assert sorted((r[0], r[1], None if r[2] is None else float(r[2])) for r in by_vendor) == [(7, "V", 7.5), (8, "W", None)]
+
+
+def test_one_file_is_written_in_order_by_a_task_that_sorts_nothing(spark):
+    from costbook.sources.export import in_one_task
+
+    rows = spark.range(50_000).selectExpr("id * 7919 % 50000 AS id").repartition(12).orderBy("id")
+    one = in_one_task(rows)
+    assert "Sort" not in one._jdf.queryExecution().executedPlan().toString()
+    assert one.rdd.getNumPartitions() == 1
+    assert [r.id for r in one.collect()] == list(range(50_000))
