@@ -5,8 +5,10 @@ from __future__ import annotations
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import compare_with_sql
+
 from costbook.operators import reports as R
 from costbook.plans import reports as P
 
@@ -126,3 +128,13 @@ def test_one_file_is_written_in_order_by_a_task_that_sorts_nothing(spark):
     assert "Sort" not in one._jdf.queryExecution().executedPlan().toString()
     assert one.rdd.getNumPartitions() == 1
     assert [r.id for r in one.collect()] == list(range(50_000))
+
+
+def test_csv_report_sorts_before_its_one_task(spark, tmp_path, monkeypatch):
+    from costbook.sources import export
+
+    seen = []
+    monkeypatch.setattr(export, "in_one_task", lambda df, real=export.in_one_task: seen.append(real(df)) or seen[-1])
+    export.write_csv_report(spark.range(100).repartition(4).orderBy(F.desc("id")), str(tmp_path / "report"))
+    assert len(seen) == 1 and "Sort" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert [int(r.value) for r in spark.read.text(f"{tmp_path}/report").where("value != 'id'").collect()] == list(range(99, -1, -1))
