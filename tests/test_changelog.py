@@ -14,6 +14,7 @@ from costbook.operators.changes import high_water_marks
 from costbook.plans import changelog as CL
 from costbook.plans import changes as CH
 from costbook.schema import RESOURCE_TABLES, STORED_TABLES, Tables, read_table
+from costbook.session import cut_lineage
 from costbook.sources.requests import parse_change_requests
 from test_requests import tables_with_requests
 
@@ -230,8 +231,8 @@ def test_rounds_hold_only_the_rows_that_requests_name(spark, tmp_path):
     # Requests made up for this test: one purchase is changed, and its vendor is still named by others.
     requests = [("material_purchases", "update", moved.id, json.dumps(body)), ("vendors", "delete", moved.vendor_id, None)]
     folder = tables_with_requests(spark, sf_dir, tmp_path, requests)
-    log = _checked_log(parse_change_requests(read_table(spark, folder, "change_requests")), "2026-07-01")
-    stored = _stored(tables, log, _needs(log), high_water_marks(tables))
+    log = cut_lineage(_checked_log(parse_change_requests(read_table(spark, folder, "change_requests")), "2026-07-01"))
+    stored = _stored(tables, log, cut_lineage(_needs(log)), high_water_marks(tables))
     named = {("projects", moved.project_id), ("tasks", moved.task_id), ("material_vendors", moved.vendor_id), ("material_purchases", moved.id)}
     assert {(r.table_name, r.id) for r in stored.ids.collect()} == named
     assert [(r.table_name, r.id) for r in stored.versions.collect()] == [("material_purchases", moved.id)]
