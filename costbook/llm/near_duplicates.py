@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from costbook.llm.near_copies import PARTNERS, groups, links, signature_columns
+from costbook.llm.near_copies import PARTNERS, flipped_bits, groups, links, signature_columns
 from costbook.llm.words import BASE, LETTERS, Words, find_words, mix, text_blocks, window_fits, windows
 from costbook.session import cut_lineage
 
@@ -23,6 +23,8 @@ SIMILARITY = 0.8
 BANDS = 16
 BAND_ROWS = 5
 COORDINATES = BANDS * BAND_ROWS
+SKETCH_WORDS = 32
+SIGNED = ["bands", "marks", "shingles", "sketch"]
 STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -43,11 +45,17 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(find_words(column, LETTERS)[0])
 
 
-def throw_darts(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
-    """The time of the earliest dart at each coordinate, for each text; infinite without shingles."""
+def distinct_shingles(shingle: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's shingles once."""
     order = np.argsort(key := shingle ^ mix(text.astype(np.uint64)), kind="stable")
     start = order[np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]])] if len(key) else order
-    seed, text = mix(shingle[start]), text[start]
+    return shingle[start], text[start]
+
+
+def throw_darts(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """The time of the earliest dart at each coordinate, for each text; infinite without shingles."""
+    shingle, text = distinct_shingles(shingle, text)
+    seed = mix(shingle)
     total = np.bincount(text, minlength=texts)
     until = COORDINATES * (np.log(COORDINATES) + 2) / np.maximum(total, 1)
 
@@ -76,23 +84,24 @@ def throw_darts(shingle: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray
 
 
 def signatures(documents: DataFrame) -> DataFrame:
-    """id, two hashes of the words in order (0, 0 without words), the bands and the marks of every document."""
+    """id, two hashes of the words in order (0, 0 without words), the bands, marks, number of shingles and sketch of every document."""
 
     def sign(batches):
         for batch in text_blocks(batches):
             words, _, _ = find_words(batch.column("text"), LETTERS)
-            shingle, text = shingle_hashes(words)
+            shingle, text = distinct_shingles(*shingle_hashes(words))
             columns = signature_columns(throw_darts(shingle, text, batch.num_rows), BANDS)
+            columns += [pa.array(np.bincount(text, minlength=batch.num_rows)), flipped_bits(shingle, text, batch.num_rows, SKETCH_WORDS)]
             place = np.arange(len(words.hash)) - np.repeat(words.first[:-1], np.diff(words.first))
             copies = []
             for seed in (1, 2):
                 sums = np.zeros(len(words.hash) + 1, np.uint64)
                 np.cumsum(mix(words.hash + mix(place.astype(np.uint64) * np.uint64(2) + np.uint64(seed * 7919))), out=sums[1:])
                 copies.append(pa.array((sums[words.first[1:]] - sums[words.first[:-1]]).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *copies, *columns], names=["id", "copy_a", "copy_b", "bands", "marks"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *copies, *columns], names=["id", "copy_a", "copy_b", *SIGNED])
 
     source = documents.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL")
-    return source.mapInArrow(sign, "id long, copy_a long, copy_b long, bands array<long>, marks array<long>")
+    return source.mapInArrow(sign, "id long, copy_a long, copy_b long, bands array<long>, marks array<long>, shingles long, sketch array<long>")
 
 
 def near_duplicate_groups(documents: DataFrame, threshold: float = SIMILARITY, partners: int | None = PARTNERS) -> DataFrame:
@@ -102,11 +111,11 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = SIMILARITY, p
     at least `threshold`, or if their words are equal; groups follow links.
     A document without words is a group of its own. Rows without a doc_id are
     left out; rows that share one are one document. In crowded buckets a text is
-    compared with its closest `partners` in each round, or with all if None.
+    first compared with its closest `partners` in each round, then with the rest.
     """
     signed = cut_lineage(signatures(documents))
     worded = signed.where("copy_a != 0 OR copy_b != 0")
-    first = cut_lineage(worded.groupBy("copy_a", "copy_b").agg(F.min(F.struct("id", "bands", "marks")).alias("x")).select("copy_a", "copy_b", "x.*"))
+    first = cut_lineage(worded.groupBy("copy_a", "copy_b").agg(F.min(F.struct("id", *SIGNED)).alias("x")).select("copy_a", "copy_b", "x.*"))
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL")
     linked = groups(links(first, texts, shingles, threshold, COORDINATES, partners))
     exact = worded.join(first.select("copy_a", "copy_b", F.col("id").alias("first")), ["copy_a", "copy_b"]).select("id", "first")

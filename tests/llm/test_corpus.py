@@ -195,6 +195,21 @@ def test_crowded_buckets_lose_few_links_and_make_few_pairs(spark):
     assert pairs.count() <= 4 * 800
 
 
+def crowd(count):
+    """Unlike texts that share a passage, and a near copy of every fifth one."""
+    passage = [f"shared{i}" for i in range(60)]
+    texts = [" ".join(passage + [f"own{n}x{i}" for i in range(40)]) for n in range(count)]
+    return texts + [t + " end" for t in texts[4::5]]
+
+
+def test_no_link_is_lost_to_texts_that_only_seem_closer(spark):
+    """Signatures that say nothing about which of a bucket's texts are alike."""
+    table = documents(spark, crowd(60))
+    vague = near_duplicates.signatures(table).withColumn("bands", F.array(F.lit(1).cast("long"))).withColumn("marks", F.transform("marks", lambda x: F.lit(0).cast("long")))
+    found = links(vague, table.select(F.col("doc_id").alias("id"), "text"), near_duplicates.shingles, 0.8, near_duplicates.COORDINATES)
+    assert sorted(map(tuple, found.collect())) == [(n, 60 + n // 5) for n in range(4, 60, 5)]
+
+
 def test_quality_counts(texts):
     counts = np.array(quality_rules.text_counts(pa.array(texts), np.zeros(40**4, np.float32))[:5]).T
     for text, got in zip(texts, counts):
