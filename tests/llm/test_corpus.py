@@ -210,6 +210,19 @@ def test_no_link_is_lost_to_texts_that_only_seem_closer(spark):
     assert sorted(map(tuple, found.collect())) == [(n, 60 + n // 5) for n in range(4, 60, 5)]
 
 
+def test_no_link_is_lost_between_short_lines(spark):
+    """Random lines in one bucket, whose marks say nothing; their sketches still tell which may be alike."""
+    pick = random.Random(8)
+    lines = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(60)]
+    lines += [t + "!" for t in lines[4::5]]
+    columns = [c.to_pylist() for c in line_duplicates.signed_columns(pa.array(lines))[2:]]
+    rows = [(n, [1], [0, 0, 0], *x) for n, x in enumerate(zip(*columns))]
+    signed = spark.createDataFrame(rows, "id long, bands array<long>, marks array<long>, steady boolean, shingles long, sketch array<long>")
+    by_id = spark.createDataFrame(list(enumerate(lines)), "id long, text string")
+    found = links(signed, by_id, line_duplicates.shingles, line_duplicates.SIMILARITY, line_duplicates.BINS)
+    assert sorted(map(tuple, found.collect())) == [(n, 60 + n // 5) for n in range(4, 60, 5)]
+
+
 def test_quality_counts(texts):
     counts = np.array(quality_rules.text_counts(pa.array(texts), np.zeros(40**4, np.float32))[:5]).T
     for text, got in zip(texts, counts):
