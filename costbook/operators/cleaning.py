@@ -16,12 +16,14 @@ def with_reasons(tables: Tables) -> dict[str, DataFrame]:
     A reason is a broken rule, 'orphan:<column>' for a key that names no row, or
     'parent:<column>' for one that names a row with reasons. Parents are judged
     before their children, so one pass reaches the last child. Links are judged
-    per distinct key: a project with a third of all purchases is one key.
+    per distinct key: a project with a third of all purchases is one key. Repeated
+    ids and faulty keys are written first: joins then know how few they are and
+    needn't shuffle whole rows.
     """
     judged: dict[str, DataFrame] = {}
     for name in STORED_TABLES:
         stored = tables.get(name)
-        repeated = stored.groupBy(F.col("id").alias("_id")).count().where("count > 1").select("_id", F.lit("duplicate_id").alias("_repeated"))
+        repeated = cut_lineage(stored.groupBy(F.col("id").alias("_id")).count().where("count > 1").select("_id", F.lit("duplicate_id").alias("_repeated")))
         rows = stored.join(repeated, F.col("id").eqNullSafe(F.col("_id")), "left").drop("_id")
         faults = ["_repeated"]
         for child, column, parent in FOREIGN_KEYS:
@@ -30,7 +32,7 @@ def with_reasons(tables: Tables) -> dict[str, DataFrame]:
             parents = judged[parent].groupBy(F.col("id").alias("_id")).agg(F.bool_or(F.size("reasons") > 0).alias("_bad"))
             keys = stored.select(F.col(column).alias("_key")).where("_key IS NOT NULL").distinct()
             fault = F.when(F.col("_id").isNull(), F.lit(f"orphan:{column}")).when(F.col("_bad"), F.lit(f"parent:{column}"))
-            faulty = keys.join(parents, F.col("_key") == F.col("_id"), "left").select("_key", fault.alias(f"_{column}")).where(F.col(f"_{column}").isNotNull())
+            faulty = cut_lineage(keys.join(parents, F.col("_key") == F.col("_id"), "left").select("_key", fault.alias(f"_{column}")).where(F.col(f"_{column}").isNotNull()))
             rows = rows.join(faulty, F.col(column) == F.col("_key"), "left").drop("_key")
             faults.append(f"_{column}")
         reasons = F.concat(rules_broken(name), F.array_compact(F.array(*faults)))
