@@ -1,9 +1,15 @@
-"""Physical plans: filters reach the Parquet scan, and the reports stay on the JVM."""
+"""Physical plans: filters reach the Parquet scan, the reports stay on the JVM, and no step is repeated."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+
+from costbook.operators import changes, cleaning
 from costbook.operators import reports as R
-from costbook.schema import Tables
+from costbook.schema import SCHEMAS, STORED_TABLES, Tables
+from costbook.sources.requests import parse_change_requests
 
 
 def _plan(df) -> str:
@@ -27,3 +33,57 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(R.avg_task_duration(t.tasks))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "description" not in scan and "project_id" not in scan
+
+
+@pytest.fixture
+def small(spark):
+    """Two made-up projects with a task each."""
+    start, end = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = {
+        "projects": [(i, f"p{i}", None, None, None, None) for i in (1, 2)],
+        "tasks": [(i + 10, i, "t", start, end, None) for i in (1, 2)],
+    }
+    return Tables(**{name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in STORED_TABLES})
+
+
+def _parsed(spark, *requests):
+    columns = "seq long, resource string, action string, target_id long, body string, received_at timestamp_ntz"
+    rows = [(seq, *request, dt.datetime(2026, 1, 1)) for seq, request in enumerate(requests, 1)]
+    return parse_change_requests(spark.createDataFrame(rows, columns))
+
+
+def test_request_bodies_are_read_once(spark):
+    parsed = _parsed(spark, ("projects", "create", None, '{"name": "Roof \\ud800", "entries": [1, {"a": null}]}'))
+    assert "from_json" not in _plan(parsed)
+    row = parsed.first()
+    assert row.error is None and row.fields == ["entries", "name"] and row.decoded["fields"]["name"].v == "Roof ?"
+    assert row.decoded.entries[0] is None and row.decoded.entries[1]["a"].asDict() == {"t": "null", "v": None}
+
+
+def test_inserts_are_validated_once(spark, small):
+    parsed = _parsed(spark, ("projects", "create", None, '{"name": "Roof"}'), ("projects", "create", None, "{}"))
+    outcomes, _ = changes.insert_rows(small, parsed)
+    assert "decoded" not in _plan(outcomes)
+    assert {r.seq: r.new_id for r in outcomes.collect()} == {1: 3, 2: None}
+
+
+def test_deletes_are_resolved_once(spark, small):
+    parsed = _parsed(spark, ("projects", "delete", 1, None), ("projects", "delete", 2, None), ("tasks", "delete", 11, None), ("projects", "delete", 1, None), ("projects", "delete", 1, None))
+    outcomes, tables = changes.guarded_deletes(small, parsed)
+    assert "Join" not in _plan(outcomes)
+    assert {r.seq: r.outcome for r in outcomes.collect()} == {1: "archived", 2: "archived", 3: "deleted", 4: "deleted", 5: "not_found"}
+    assert [(r.id, r.archived_at is None) for r in tables.projects.collect()] == [(2, False)]
+    assert [r.id for r in tables.tasks.collect()] == [12]
+
+
+def test_whole_rows_are_not_shuffled_to_find_a_few_faults(spark, small, monkeypatch):
+    plans, keep = [], cleaning.cut_lineage
+
+    def noted(df):
+        if "reasons" in df.columns:
+            plans.append(_plan(df))
+        return keep(df)
+
+    monkeypatch.setattr(cleaning, "cut_lineage", noted)
+    cleaning.with_reasons(small)
+    assert len(plans) == len(STORED_TABLES) and not any("SortMergeJoin" in plan for plan in plans)
