@@ -116,7 +116,9 @@ def similar_key_links(keys: DataFrame, threshold: float = 0.8) -> DataFrame:
     (ties by text); two sets reaching the threshold must share a word among
     the first |x| - ceil(t|x|) + 1 words of each, so only keys sharing such a
     rare word are compared, and the length filter |small| >= t |large| prunes
-    further. Similarity is then computed exactly for the candidates.
+    further. Similarity is then computed exactly for the candidates, where they
+    meet: keys that share several rare words count at the first one only, so
+    pairs needn't be shuffled to drop repeats.
     """
     words = keys.select("material_key", F.array_distinct(F.split("material_key", " ")).alias("words")).where(
         F.size("words") > 0
@@ -138,18 +140,19 @@ def similar_key_links(keys: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     a = prefixes.select(F.col("material_key").alias("a"), F.col("size").alias("a_size"), F.col("words").alias("a_words"), "token")
     b = prefixes.select(F.col("material_key").alias("b"), F.col("size").alias("b_size"), F.col("words").alias("b_words"), "token")
+    shared = F.array_intersect("a_words", "b_words")
     candidates = (
         a.join(b, "token", "inner")
         .where(F.col("a") < F.col("b"))
         .where(
             (F.least("a_size", "b_size").cast("double") >= F.lit(threshold) * F.greatest("a_size", "b_size").cast("double"))
         )
-        .select("a", "b", "a_words", "b_words")
-        .dropDuplicates(["a", "b"])
+        .select("a", "b", "a_size", "b_size", "token", shared.alias("shared"))
+        .where(F.col("token") == F.get("shared", F.lit(0)))
     )
-    shared = F.size(F.array_intersect("a_words", "b_words"))
-    union = F.size(F.array_union("a_words", "b_words"))
-    return candidates.where(shared.cast("double") >= F.lit(threshold) * union.cast("double")).select("a", "b")
+    common = F.size("shared")
+    union = F.col("a_size") + F.col("b_size") - common
+    return candidates.where(common.cast("double") >= F.lit(threshold) * union.cast("double")).select("a", "b")
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from costbook.operators import changes, cleaning
+from costbook.operators import changes, cleaning, materials
 from costbook.operators import reports as R
 from costbook.schema import SCHEMAS, STORED_TABLES, Tables
 from costbook.sources.requests import parse_change_requests
@@ -87,3 +87,10 @@ def test_whole_rows_are_not_shuffled_to_find_a_few_faults(spark, small, monkeypa
     monkeypatch.setattr(cleaning, "cut_lineage", noted)
     cleaning.with_reasons(small)
     assert len(plans) == len(STORED_TABLES) and not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_pairs_of_similar_descriptions_are_not_shuffled(spark):
+    keys = spark.createDataFrame([("a b c d e f g h i j",), ("a b c d e f g h i k",), ("a b c d e x",), ("",)], "material_key string")
+    links = materials.similar_key_links(keys)
+    assert "keys=[a#" not in _plan(links)
+    assert [tuple(r) for r in links.collect()] == [("a b c d e f g h i j", "a b c d e f g h i k")]
