@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from costbook.llm.perplexity import mean_costs, train
+from costbook.llm.perplexity import text_costs
 from costbook.llm.words import PRINTED, count_by_text, find_words, hash_spans, mix, text_blocks, window_fits, windows
 from costbook.session import cut_lineage
 
@@ -39,8 +39,8 @@ def repeated(keys: np.ndarray, later_only: bool) -> np.ndarray:
     return out
 
 
-def text_counts(column: pa.Array, table: np.ndarray) -> list[np.ndarray]:
-    """The counts of SCHEMA for each text of a column; `table` has the cost of each character n-gram."""
+def text_counts(column: pa.Array) -> list[np.ndarray]:
+    """The COUNTS of each text of a column."""
     words, data, offsets = find_words(column, PRINTED)
     in_words = (PRINTED[data] != 0) & (data & 0xC0 != 0x80)
 
@@ -58,15 +58,12 @@ def text_counts(column: pa.Array, table: np.ndarray) -> list[np.ndarray]:
     depth = np.zeros(len(words.hash) + 1, np.int32)
     depth[twice] += 1
     depth[twice + REPEAT_WORDS] -= 1
-    cost, grams = mean_costs(data, offsets, table)
     return [
         np.diff(words.first),
         count_by_text(in_words, offsets),
         count_by_text(MARKS[data], offsets),
         np.bincount(text[again], minlength=len(column)),
         count_by_text(np.cumsum(depth[:-1]) > 0, words.first),
-        cost,
-        grams,
     ]
 
 
@@ -91,7 +88,7 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
     return pick(False).union(pick(True).dropDuplicates(["copy"]))
 
 
-COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, cost double, n_grams long"
+COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
 def judge_documents(documents: DataFrame, deviations: float = BAND_DEVIATIONS) -> DataFrame:
@@ -105,19 +102,19 @@ def judge_documents(documents: DataFrame, deviations: float = BAND_DEVIATIONS) -
     model and the bands.
     Texts without a language share one band. Rows are kept as often as they occur.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(train(distinct_texts(documents)))
+    costs = cut_lineage(text_costs(distinct_texts(documents)))
 
     def count(batches):
-        table = shared.value.table()
         for batch in text_blocks(batches):
-            counts = text_counts(batch.column("text"), table)
+            counts = text_counts(batch.column("text"))
             names = ["doc_id", "lang", "copy", *(field.split()[0] for field in COUNTS.split(", "))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), batch.column("copy"), *map(pa.array, counts)], names=names)
 
     columns = documents.select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), F.xxhash64("text").alias("copy"), "text")
     kind = columns.schema["doc_id"].dataType.simpleString()
     failed = f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words"
-    counted = cut_lineage(columns.mapInArrow(count, f"doc_id {kind}, lang string, copy long, {COUNTS}").withColumn("base_failed", F.expr(failed)))
+    counts = columns.mapInArrow(count, f"doc_id {kind}, lang string, copy long, {COUNTS}").withColumn("base_failed", F.expr(failed))
+    counted = cut_lineage(counts.join(costs, "copy", "left"))
     good = cut_lineage(counted.where("NOT base_failed").groupBy("lang", "copy").agg(F.first("cost").alias("cost"), F.first("n_grams").alias("n_grams")))
     middle = good.groupBy("lang").agg(F.percentile_approx("cost", 0.5, 10000).alias("middle"))
     length = F.sqrt(F.greatest(F.lit(1), F.least("n_grams", F.lit(STEADY_CHARACTERS))))

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession, functions as F
 
-from costbook.llm import decontamination, language_scores, line_duplicates, mixing, near_duplicates, quality_classifier, quality_rules, sharding, token_counts, token_files
+from costbook.llm import decontamination, language_scores, line_duplicates, mixing, near_duplicates, perplexity, quality_classifier, quality_rules, sharding, token_counts, token_files
 from costbook.llm.near_copies import closest_leaders, groups, links
 from costbook.llm.pretokens import tokenizer_file
 
@@ -224,7 +224,7 @@ def test_no_link_is_lost_between_short_lines(spark):
 
 
 def test_quality_counts(texts):
-    counts = np.array(quality_rules.text_counts(pa.array(texts), np.zeros(40**4, np.float32))[:5]).T
+    counts = np.array(quality_rules.text_counts(pa.array(texts))).T
     for text, got in zip(texts, counts):
         w = re.findall("[^\x20\x09-\x0d]+", text or "")
         runs = [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
@@ -241,6 +241,37 @@ def test_quality_rules_judge_every_row(spark, texts):
     assert not any(rows[i].kept for i in range(5)) and rows[15].kept
 
 
+def kneser_ney_costs(texts):
+    """Mean bits per 4-gram of each text by a modified Kneser-Ney model of all of them, one character at a time."""
+    orders = [Counter(t[i : i + 4] for t in texts for i in range(len(t) - 3))]
+    for _ in range(3):
+        orders.append(Counter(g[1:] for g in orders[-1]))
+    likely = {"": 1 / len(orders[-1])}
+    for seen in reversed(orders):
+        often = Counter(seen.values())
+        n = [often[i] or 1 for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        off = [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.05), most) for i, most in ((1, 0.95), (2, 1.9), (3, 2.9))]
+        total, left = Counter(), Counter()
+        for g, c in seen.items():
+            total[g[:-1]] += c
+            left[g[:-1]] += off[min(c, 3) - 1]
+        likely = {g: (c - off[min(c, 3) - 1] + left[g[:-1]] * likely[g[1:]]) / total[g[:-1]] for g, c in seen.items()}
+    return [float(np.mean([-np.log2(likely[t[i : i + 4]]) for i in range(len(t) - 3)] or [0])) for t in texts]
+
+
+def test_costs_follow_real_characters_of_any_script(spark, monkeypatch):
+    """Made-up texts of three scripts; the model is also read in several slices."""
+    letters = ["абвгдежз", "漢字仮名交文", "aBc1 😀é"]
+    texts = ["", "abc", *("".join(random.Random(i).choices(letters[i % 3], k=5 + 9 * i)) for i in range(12))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "copy long, text string")
+    for grams_at_once in (perplexity.SLICE_GRAMS, 200):
+        monkeypatch.setattr(perplexity, "SLICE_GRAMS", grams_at_once)
+        found = {r.copy: (r.cost, r.n_grams) for r in perplexity.text_costs(rows).collect()}
+        assert [found[i][1] for i in range(len(texts))] == [max(0, len(t) - 3) for t in texts]
+        assert [found[i][0] for i in range(len(texts))] == pytest.approx(kneser_ney_costs(texts), abs=1e-5)
+
+
 def test_copies_do_not_narrow_the_band_of_their_language(spark):
     """Half of all rows are copies of one text, and one language has two texts only."""
     rows = [(i, sentence(i, 80), "en") for i in range(40)] + [(100 + i, sentence(0, 80), "en") for i in range(60)]
