@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession, functions as F
 
 from costbook.llm import decontamination, language_scores, line_duplicates, mixing, near_duplicates, perplexity, quality_classifier, quality_rules, sharding, token_counts, token_files
 from costbook.llm.near_copies import closest_leaders, groups, links
-from costbook.llm.pretokens import tokenizer_file
+from costbook.llm.pretokens import WordEncoder, tokenizer_file
 
 WORDS = [f"{a}{b}" for a in ("ba", "ce", "di", "fo", "gu", "ö") for b in ("l", "m", "n", "rs", "t", "v", "x", "z")]
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, n_words string"
@@ -109,6 +109,26 @@ def test_token_counts_and_files_agree_with_the_tokenizer(spark, texts, tmp_path)
     assert {r.doc_id: tuple(r)[1:] for r in rows} == expected
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_built_from_known_ones_have_the_ids_of_the_tokenizer(name):
+    """Made-up words of letters, signs, combining marks and special tokens."""
+    encoder, pick = WordEncoder(tokenizer_file(name)), random.Random(5)
+    signs = ["a", "Z", "é", "e", "\u0301", "\u0338", "Σ", ".", ",", "'s", "'S", "1", "漢", "<|endoftext|>", "<|EndOfText|>", "\u212a", "İ", "\x00", "😀"]
+    words = ["".join(pick.choices(signs, k=pick.randint(0, 7))) for _ in range(5000)]
+    ids, sizes = encoder.tokens(pa.array(words))
+    expected = [x.ids for x in encoder.tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
+def test_words_that_differ_in_capitals_or_a_last_sign_are_encoded_once(monkeypatch):
+    encoder, asked = WordEncoder(tokenizer_file("word_bpe_49k.json")), []
+    for name in ("encode", "encode_joined"):
+        plain = getattr(encoder, name)
+        monkeypatch.setattr(encoder, name, lambda words, plain=plain: asked.extend(words.to_pylist()) or plain(words))
+    encoder.tokens(pa.array(["Some", "some,", "SOME.", "some", "sömé"]))
+    assert sorted(asked) == ["", ",", ".", "some", "sömé"]
+
+
 def test_packed_ids_come_back():
     values = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     for n in range(len(values) + 1):
